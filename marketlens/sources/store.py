@@ -77,3 +77,54 @@ def sql_source(spark: SparkSession, sql_text: str, tables: Mapping[str, DataFram
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return spark.sql(sql_text)
+
+
+# Committed parts of stored tables.
+#
+# A stored table is a set of parts, each written once to its own attempt
+# folder.  A part counts only after a small manifest entry naming it has been
+# written next to the data; an attempt that stopped before its entry is never
+# read, so a rerun simply writes a new attempt instead of removing anything.
+
+MANIFEST_SCHEMA = "table_name string, part string, path string, rows bigint"
+
+
+def manifest(spark: SparkSession, store: str) -> DataFrame:
+    """All committed parts in ``store`` (an empty frame when nothing is committed yet)."""
+    try:
+        return spark.read.schema(MANIFEST_SCHEMA).json(f"{store}/_manifest/*/*")
+    except Exception as err:  # a store with no manifest entries yet
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return spark.createDataFrame([], MANIFEST_SCHEMA)
+        raise
+
+
+def committed_parts(spark: SparkSession, store: str) -> dict[tuple[str, str], tuple[str, int]]:
+    """``(table, part) -> (path, rows)`` of every committed part; a small driver-side index."""
+    rows = manifest(spark, store).collect()
+    return {(r.table_name, r.part): (r.path, r.rows) for r in rows}
+
+
+def write_part(df: DataFrame, store: str, table: str, part: str) -> tuple[str, int]:
+    """Write ``df`` as a new attempt of ``table``/``part`` and return its path and row count.
+
+    The part is not committed yet: call :func:`commit_part` once it is valid.
+    """
+    spark = df.sparkSession
+    path = f"{store}/{table}/{part}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    rows = spark.read.parquet(path).count()
+    return path, rows
+
+
+def commit_part(spark: SparkSession, store: str, table: str, part: str, path: str, rows: int) -> None:
+    entry = spark.createDataFrame([(table, part, path, rows)], MANIFEST_SCHEMA)
+    entry.coalesce(1).write.mode("errorifexists").json(f"{store}/_manifest/{table}/{part}-{uuid.uuid4().hex}")
+
+
+def read_stored(spark: SparkSession, store: str, table: str, parts: dict) -> DataFrame | None:
+    """The committed rows of ``table`` (union of its parts), or None when nothing is committed."""
+    paths = sorted(p for (t, _), (p, _) in parts.items() if t == table)
+    if not paths:
+        return None
+    return spark.read.parquet(*paths)
