@@ -118,3 +118,34 @@ def latest_review_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def delivery_delay_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return delivery_delay(Marketplace(spark, base_dir).orders)
+
+
+def refresh_order_summary(
+    stored: DataFrame,
+    orders: DataFrame,
+    customers: DataFrame,
+    items: DataFrame,
+    payments: DataFrame,
+    reviews: DataFrame,
+    changed_orders: DataFrame,
+    path: str,
+) -> DataFrame:
+    """Merge the orders touched by new child rows into a stored order summary.
+
+    ``orders`` … ``reviews`` are the full current tables and ``changed_orders``
+    holds the ``order_id`` of every order that received rows.  Only those
+    orders are rebuilt: each table is first semi-joined to the changed ids, so
+    the rollups and joins run over the changed orders alone.  Rows of all other
+    orders are carried over unchanged.  The merged table is written to
+    ``path`` as a new version (Parquet files are immutable), and the result is
+    exactly what a full rebuild would give.
+    """
+    ids = changed_orders.select("order_id").distinct()
+
+    def only(df: DataFrame) -> DataFrame:
+        return df.join(ids, "order_id", "left_semi")
+
+    rebuilt = build_order_summary(only(orders), customers, only(items), only(payments), only(reviews))
+    kept = stored.join(ids, "order_id", "left_anti")
+    merged = kept.select(*ORDER_SUMMARY_COLUMNS).unionByName(rebuilt.select(*ORDER_SUMMARY_COLUMNS))
+    return write_table(merged, path)
