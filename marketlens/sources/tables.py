@@ -55,52 +55,84 @@ def with_position(df: DataFrame) -> DataFrame:
 class Marketplace:
     """The marketplace tables of one folder, raw and de-duplicated."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str, deduplicated: bool = False):
+        """``deduplicated`` says the folder already holds de-duplicated tables
+        (as written by :meth:`materialize`), so repeats need not be removed again."""
         self.spark = spark
         self.base_dir = base_dir
+        self.deduplicated = deduplicated
 
     def raw(self, name: str) -> DataFrame:
         return self.spark.read.parquet(table_path(self.base_dir, name))
 
+    def _clean(self, name: str, cluster_by: tuple[str, ...] = ()) -> DataFrame:
+        if self.deduplicated:
+            return self.raw(name)
+        return distinct_rows(self.raw(name), list(cluster_by))
+
+    def materialize(self, folder: str) -> "Marketplace":
+        """Write every de-duplicated table once under ``folder`` and read them from there.
+
+        Jobs that run many queries over the same tables then pay for the
+        de-duplication shuffles once, and their plans start from the stored
+        rows instead of the whole lineage.
+        """
+        tables = {
+            "customers": self.customers,
+            "sellers": self.sellers,
+            "product_category_name_translation": self.translation,
+            "products": self.products,
+            "shop_orders": self.orders,
+            "order_items": self.items,
+            "payments": self.payments,
+            "reviews": self.reviews,
+            "geolocation": self.geolocation,
+        }
+        for name, df in tables.items():
+            df.write.mode("errorifexists").parquet(table_path(folder, name))
+        return Marketplace(self.spark, folder, deduplicated=True)
+
     # De-duplicated tables.  Child tables are clustered on order_id, the key of
     # the order-level rollups and joins that follow.
 
     @cached_property
     def customers(self) -> DataFrame:
-        return distinct_rows(self.raw("customers"), ["customer_id"])
+        return self._clean("customers", ("customer_id",))
 
     @cached_property
     def sellers(self) -> DataFrame:
-        return distinct_rows(self.raw("sellers"))
+        return self._clean("sellers")
 
     @cached_property
     def translation(self) -> DataFrame:
-        return distinct_rows(self.raw("product_category_name_translation"))
+        return self._clean("product_category_name_translation")
 
     @cached_property
     def products(self) -> DataFrame:
-        return distinct_rows(self.raw("products"))
+        return self._clean("products")
 
     @cached_property
     def orders(self) -> DataFrame:
-        return distinct_rows(self.raw("shop_orders"), ["order_id"])
+        return self._clean("shop_orders", ("order_id",))
 
     @cached_property
     def items(self) -> DataFrame:
-        return distinct_rows(self.raw("order_items"), ["order_id"])
+        return self._clean("order_items", ("order_id",))
 
     @cached_property
     def payments(self) -> DataFrame:
-        return distinct_rows(self.raw("payments"), ["order_id"])
+        return self._clean("payments", ("order_id",))
 
     @cached_property
     def reviews(self) -> DataFrame:
         """First row per review_id in file order."""
+        if self.deduplicated:
+            return self.raw("reviews")
         return dedupe_reviews_by_id(with_position(self.raw("reviews")))
 
     @cached_property
     def geolocation(self) -> DataFrame:
-        return distinct_rows(self.raw("geolocation"))
+        return self._clean("geolocation")
 
     @cached_property
     def translation_completed(self) -> DataFrame:
