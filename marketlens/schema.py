@@ -216,3 +216,14 @@ SPECS = {t.name: t for t in TABLES}
 
 # Raw coordinate samples arrive as doubles before conformance.
 RAW_COORDINATE = DoubleType()
+
+
+def raw_struct(spec: TableSpec) -> StructType:
+    """The schema of the raw files: the declared one, but coordinates as parsed doubles.
+
+    Handing it to the reader spares the job that would otherwise open every
+    file footer to infer the schema.
+    """
+    return StructType(
+        [StructField(c.name, RAW_COORDINATE if c.dtype == COORDINATE else c.dtype, True) for c in spec.columns]
+    )

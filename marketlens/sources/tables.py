@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.schema import SPECS, raw_struct
 from marketlens.operators.dedupe import (
     FILE_COL,
     ROW_COL,
@@ -63,7 +64,10 @@ class Marketplace:
         self.deduplicated = deduplicated
 
     def raw(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(table_path(self.base_dir, name))
+        """A table as stored in the folder, read with its known file schema."""
+        if self.deduplicated:
+            return self.spark.read.parquet(table_path(self.base_dir, name))
+        return self.spark.read.schema(raw_struct(SPECS[name])).parquet(table_path(self.base_dir, name))
 
     def _clean(self, name: str, cluster_by: tuple[str, ...] = ()) -> DataFrame:
         if self.deduplicated:
