@@ -12,7 +12,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, TimestampNTZType
+from pyspark.sql.types import DoubleType, FloatType, IntegerType, StringType, TimestampNTZType
 
 from marketlens.functions.expressions import key_text
 from marketlens.schema import TableSpec
@@ -164,6 +164,8 @@ def conform(spec: TableSpec, df: DataFrame) -> tuple[DataFrame, DataFrame]:
                     rule = F.when(number.isNotNull() & ~F.isnan(number), F.lit("overflow")).otherwise(
                         F.lit("unparsable")
                     )
+                elif isinstance(source_type, (DoubleType, FloatType)):
+                    rule = F.when(F.isnan(src), F.lit("unparsable")).otherwise(F.lit("overflow"))
                 else:
                     rule = F.lit("overflow")
                 problems.append(F.when(src.isNotNull() & typed.isNull(), _problem(c.name, rule, src)))
