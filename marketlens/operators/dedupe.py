@@ -13,17 +13,13 @@ ROW_COL = "_source_row"
 POSITION_COLS = (FILE_COL, ROW_COL)
 
 
-def distinct_rows(df: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
+def distinct_rows(df: DataFrame) -> DataFrame:
     """One copy of each fully identical row (nulls equal nulls, text exact, numbers by value).
 
-    ``cluster_by`` names key columns that later joins and aggregations use.  The
-    rows are then hash-partitioned on those keys once, and the de-duplication
-    runs inside that partitioning: a partitioning on a subset of the columns
-    satisfies the grouping on all of them, so the same exchange also serves
-    every later ``groupBy``/``join`` on the key instead of shuffling twice.
+    Planned as a partial aggregation on every executor before the shuffle, so
+    copies of a row collapse where they are read: even a row repeated across a
+    third of the table sends one copy per input split over the network.
     """
-    if cluster_by:
-        df = df.repartition(*cluster_by)
     return df.dropDuplicates()
 
 

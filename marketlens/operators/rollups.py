@@ -1,9 +1,9 @@
 """Order-level rollups of the child tables.
 
 Each rollup reduces a child table to one row per ``order_id`` before it is
-joined to orders, so no join fans out.  All of them group on ``order_id``; the
-de-duplicated children arrive hash-partitioned on it, so the aggregations add
-no exchange of their own.
+joined to orders, so no join fans out.  The aggregations combine map-side
+first, so even an order with a very large number of lines is summed on every
+executor before one partial row per executor is shuffled.
 """
 
 from __future__ import annotations

@@ -1,9 +1,9 @@
 """The order-level mart: one row per order with its customer and child rollups.
 
-Plan shape: orders, item, payment and review rollups all arrive partitioned on
-``order_id``, so the three left joins on it run without moving orders again;
-only the customers join, on ``customer_id``, re-partitions (or broadcasts,
-when adaptive execution measures the customers side as small).
+Plan shape: the item, payment and review rollups are one row per order, so the
+three left joins on ``order_id`` never fan out and share one partitioning of
+the orders; the customers join, on ``customer_id``, re-partitions once (or
+broadcasts, when adaptive execution measures the customers side as small).
 """
 
 from __future__ import annotations

@@ -69,10 +69,10 @@ class Marketplace:
             return self.spark.read.parquet(table_path(self.base_dir, name))
         return self.spark.read.schema(raw_struct(SPECS[name])).parquet(table_path(self.base_dir, name))
 
-    def _clean(self, name: str, cluster_by: tuple[str, ...] = ()) -> DataFrame:
+    def _clean(self, name: str) -> DataFrame:
         if self.deduplicated:
             return self.raw(name)
-        return distinct_rows(self.raw(name), list(cluster_by))
+        return distinct_rows(self.raw(name))
 
     def materialize(self, folder: str) -> "Marketplace":
         """Write every de-duplicated table once under ``folder`` and read them from there.
@@ -96,12 +96,11 @@ class Marketplace:
             df.write.mode("errorifexists").parquet(table_path(folder, name))
         return Marketplace(self.spark, folder, deduplicated=True)
 
-    # De-duplicated tables.  Child tables are clustered on order_id, the key of
-    # the order-level rollups and joins that follow.
+    # De-duplicated tables.
 
     @cached_property
     def customers(self) -> DataFrame:
-        return self._clean("customers", ("customer_id",))
+        return self._clean("customers")
 
     @cached_property
     def sellers(self) -> DataFrame:
@@ -117,15 +116,15 @@ class Marketplace:
 
     @cached_property
     def orders(self) -> DataFrame:
-        return self._clean("shop_orders", ("order_id",))
+        return self._clean("shop_orders")
 
     @cached_property
     def items(self) -> DataFrame:
-        return self._clean("order_items", ("order_id",))
+        return self._clean("order_items")
 
     @cached_property
     def payments(self) -> DataFrame:
-        return self._clean("payments", ("order_id",))
+        return self._clean("payments")
 
     @cached_property
     def reviews(self) -> DataFrame:
