@@ -101,6 +101,10 @@ JOBS = {
     "repeat_purchase_propensity": models.repeat_purchase_propensity,
     "dashboard_refresh": reports.dashboard_refresh,
     "analysis_report": reports.analysis_report,
+    "category_delivery_delay": delivery.category_delivery_delay,
+    "review_response_time": delivery.review_response_time,
+    "payment_installment_profile": revenue.payment_installment_profile,
+    "seller_monthly_growth": sellers.seller_monthly_growth,
 }
 
 

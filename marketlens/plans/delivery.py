@@ -123,3 +123,52 @@ def score_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
 def delay_score_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Marketplace(spark, base_dir)
     return delay_score_correlation_of(m.orders, m.reviews)
+
+
+def category_delivery_delay_of(
+    orders: DataFrame, items: DataFrame, products: DataFrame, translation: DataFrame
+) -> DataFrame:
+    """Per English category: delivered orders, mean whole-day delay and share delivered late.
+
+    An order counts once in each distinct category its lines reach.  Late means
+    at least one whole day after the promised date; the share is over orders
+    with a known delay.
+    """
+    order_cats = lines_with_category(items, products, translation).select("order_id", "category").distinct()
+    delays = orders.where(is_delivered()).select(
+        "order_id",
+        whole_days("order_delivered_customer_date", "order_estimated_delivery_date").alias("delay"),
+    )
+    return (
+        delays.join(order_cats, "order_id")
+        .groupBy("category")
+        .agg(
+            F.count(F.lit(1)).alias("num_orders"),
+            rounded_ratio(F.sum("delay"), F.count("delay")).alias("avg_delivery_delay_days"),
+            rounded_ratio(F.count_if(F.col("delay") > 0), F.count("delay"), times=100).alias("late_share_pct"),
+        )
+        .orderBy(F.col("avg_delivery_delay_days").desc_nulls_last(), "category")
+    )
+
+
+def review_response_time_of(reviews: DataFrame) -> DataFrame:
+    """Per review score: reviews, answered reviews and mean whole days from creation to answer."""
+    days = whole_days("review_answer_timestamp", "review_creation_date")
+    return (
+        reviews.groupBy("review_score")
+        .agg(
+            F.count(F.lit(1)).alias("num_reviews"),
+            F.count(days).alias("num_answered"),
+            rounded_ratio(F.sum(days), F.count(days)).alias("avg_days_to_answer"),
+        )
+        .orderBy(F.col("review_score").asc_nulls_last())
+    )
+
+
+def category_delivery_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = Marketplace(spark, base_dir)
+    return category_delivery_delay_of(m.orders, m.items, m.products, m.translation_completed)
+
+
+def review_response_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    return review_response_time_of(Marketplace(spark, base_dir).reviews)

@@ -11,10 +11,10 @@ one-row-per-order sides are joined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.expressions import is_delivered, rounded_ratio
+from marketlens.functions.expressions import is_delivered, month_start, rounded_ratio
 from marketlens.sources.tables import Marketplace
 
 MIN_SCORECARD_ORDERS = 5
@@ -102,3 +102,37 @@ def top_sellers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def worst_sellers(spark: SparkSession, base_dir: str) -> DataFrame:
     return top_by(_scorecard(Marketplace(spark, base_dir)), "late_shipment_rate_pct")
+
+
+def seller_monthly_growth_of(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller and purchase month: delivered item revenue and the change from the seller's previous active month.
+
+    Lines are summed per (seller, month) first; the window then runs over at
+    most one row per month of each seller, so even the largest seller's
+    partition is bounded by the calendar.
+    """
+    delivered = orders.where(is_delivered()).select("order_id", "order_purchase_timestamp")
+    monthly = (
+        items.join(delivered, "order_id")
+        .groupBy("seller_id", month_start("order_purchase_timestamp").alias("order_month"))
+        .agg(F.sum("price").alias("revenue"), F.count_distinct("order_id").alias("num_orders"))
+    )
+    w = Window.partitionBy("seller_id").orderBy(F.col("order_month").asc_nulls_last())
+    prev = F.lag("revenue").over(w)
+    return monthly.select(
+        "seller_id", "order_month", "revenue", "num_orders", prev.alias("prev_month_revenue")
+    ).select(
+        "seller_id",
+        "order_month",
+        "revenue",
+        "num_orders",
+        "prev_month_revenue",
+        rounded_ratio(
+            F.col("revenue") - F.col("prev_month_revenue"), "prev_month_revenue", times=100, denominator_scale=2
+        ).alias("pct_change"),
+    )
+
+
+def seller_monthly_growth(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = Marketplace(spark, base_dir)
+    return seller_monthly_growth_of(m.items, m.orders)
