@@ -117,7 +117,7 @@ def score_by_order_size(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Marketplace(spark, base_dir)
-    return score_by_category_of(m.orders, m.items, m.products, m.translation_completed, m.reviews)
+    return score_by_category_of(m.orders, m.items, m.products, m.translation, m.reviews)
 
 
 def delay_score_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -167,7 +167,7 @@ def review_response_time_of(reviews: DataFrame) -> DataFrame:
 
 def category_delivery_delay(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Marketplace(spark, base_dir)
-    return category_delivery_delay_of(m.orders, m.items, m.products, m.translation_completed)
+    return category_delivery_delay_of(m.orders, m.items, m.products, m.translation)
 
 
 def review_response_time(spark: SparkSession, base_dir: str) -> DataFrame:

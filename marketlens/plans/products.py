@@ -1,7 +1,7 @@
 """Category analytics: top categories, revenue shares and per-state rankings.
 
 Order lines reach an English category through their product and the
-completed translation (every untranslated category maps to itself).  The
+translation; an untranslated category keeps its own name.  The
 translation is a fixed lookup of a few hundred rows at most and products are
 one row per product, so adaptive execution broadcasts them when their measured
 size is under the broadcast threshold and falls back to a shuffle join when
@@ -20,13 +20,26 @@ from marketlens.sources.tables import Marketplace
 TOP_CATEGORY_COUNT = 15
 
 
+def product_categories(products: DataFrame, translation: DataFrame) -> DataFrame:
+    """Each categorized product with its English category name.
+
+    A category missing from the translation keeps its own name, which is what
+    completing the translation with every missing category would give, done
+    here as one left join on the category name (the translation holds one row
+    per name).
+    """
+    names = translation.select("product_category_name", F.col("product_category_name_english").alias("_english"))
+    return (
+        products.select("product_id", "product_category_name")
+        .where(F.col("product_category_name").isNotNull())
+        .join(names, "product_category_name", "left")
+        .select("product_id", F.coalesce("_english", "product_category_name").alias("category"))
+    )
+
+
 def lines_with_category(items: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
     """Order lines with the English category of their product; lines without one drop out."""
-    names = translation.select(
-        "product_category_name", F.col("product_category_name_english").alias("category")
-    )
-    cats = products.select("product_id", "product_category_name").join(names, "product_category_name")
-    return items.join(cats.select("product_id", "category"), "product_id")
+    return items.join(product_categories(products, translation), "product_id")
 
 
 def top_categories_of(lines: DataFrame, k: int = TOP_CATEGORY_COUNT) -> DataFrame:
@@ -40,11 +53,15 @@ def top_categories_of(lines: DataFrame, k: int = TOP_CATEGORY_COUNT) -> DataFram
 
 
 def category_revenue_share_of(lines: DataFrame) -> DataFrame:
-    """Item revenue per category and its percentage of all categorized item revenue."""
+    """Item revenue per category and its percentage of all categorized item revenue.
+
+    The total is a window over the per-category rows, one per category, so the
+    single partition it needs holds a row per category, not per line.
+    """
     per_cat = lines.groupBy("category").agg(
         F.coalesce(F.sum("price"), F.lit(0)).cast("decimal(20,2)").alias("category_revenue")
     )
-    total = per_cat.agg(F.sum("category_revenue")).scalar()
+    total = F.sum("category_revenue").over(Window.partitionBy())
     return per_cat.select(
         "category",
         "category_revenue",
@@ -100,7 +117,7 @@ def top_category_seller_late_rate_of(lines: DataFrame, orders: DataFrame, top_n:
 
 
 def _lines(m: Marketplace) -> DataFrame:
-    return lines_with_category(m.items, m.products, m.translation_completed)
+    return lines_with_category(m.items, m.products, m.translation)
 
 
 # Jobs over a folder of tables.

@@ -46,7 +46,7 @@ DASHBOARD: dict[str, Result] = {
     "rfm_segments": _segments,
     "segment_counts": lambda m: segment_counts_of(_segments(m)),
     "segment_revenue": lambda m: segment_revenue_of(_segments(m)),
-    "top_categories": lambda m: top_categories_of(lines_with_category(m.items, m.products, m.translation_completed)),
+    "top_categories": lambda m: top_categories_of(lines_with_category(m.items, m.products, m.translation)),
     "delivery_vs_reviews": lambda m: delivery_vs_reviews_of(m.orders, m.reviews),
     "state_map_points": lambda m: state_map_points_of(_performance(m)),
     "seller_scorecard": _scorecard,
