@@ -117,7 +117,7 @@ def check_violations(spec: TableSpec, df: DataFrame) -> DataFrame:
     return _union_all(parts)
 
 
-def _parsed(source, dtype):
+def parse_as(source, dtype):
     """``source`` cast to ``dtype``; null when it does not fit."""
     if isinstance(dtype, IntegerType):
         # Text such as "40.0" is a whole number: go through a wide decimal first.
@@ -154,7 +154,7 @@ def conform(spec: TableSpec, df: DataFrame) -> tuple[DataFrame, DataFrame]:
                     F.when(F.char_length(typed) > c.max_length, _problem(c.name, F.lit("too_long"), typed))
                 )
         else:
-            typed = _parsed(src, c.dtype)
+            typed = parse_as(src, c.dtype)
             if source_type != c.dtype:
                 if isinstance(source_type, StringType) and isinstance(c.dtype, TimestampNTZType):
                     rule = F.lit("unparsable")

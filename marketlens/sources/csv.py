@@ -14,7 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators.constraints import conform
+from pyspark.sql.types import StringType, StructType
+
+from marketlens.operators.constraints import conform, parse_as
 from marketlens.schema import TableSpec
 
 _BOM = "﻿"
@@ -59,3 +61,26 @@ def csv_scan(
             v = F.when(~v.isin(list(null_tokens)), v)
         cols.append(v.alias(c))
     return conform(spec, text.select(*cols))
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
+    """A headed CSV file or folder read into ``schema``, columns by header name.
+
+    Text that does not parse as its column's type becomes null (the load's
+    conformance step reports such values).  Each row also carries its file
+    and its place in it (split start, then scan order), so first-in-file-order
+    rules hold for CSV input too.
+    """
+    text = read_csv_text(spark, path, multiline)
+    missing = [f.name for f in schema.fields if f.name not in text.columns]
+    if missing:
+        raise ValueError(f"{path}: header lacks {missing}")
+    cols = [
+        (F.col(f.name) if isinstance(f.dataType, StringType) else parse_as(F.col(f.name), f.dataType)).alias(f.name)
+        for f in schema.fields
+    ]
+    return text.select(
+        *cols,
+        F.col("_metadata.file_path").alias("_source_file"),
+        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("_source_row"),
+    )

@@ -14,13 +14,15 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.schema import SPECS, raw_struct
 from marketlens.operators.dedupe import (
     FILE_COL,
+    POSITION_COLS,
     ROW_COL,
     dedupe_reviews_by_id,
     distinct_rows,
 )
+from marketlens.schema import SPECS, raw_struct
+from marketlens.sources.csv import read_csv_table
 
 # Raw table names, parents before children (the load order).
 TABLE_NAMES = (
@@ -36,8 +38,9 @@ TABLE_NAMES = (
 )
 
 
-def table_path(base_dir: str, name: str) -> str:
-    return f"{base_dir.rstrip('/')}/{name}.parquet"
+def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
+    """Where table ``name`` lives in ``base_dir``: ``<name>.parquet`` or ``<name>.csv`` (file or folder)."""
+    return f"{base_dir.rstrip('/')}/{name}.{fmt}"
 
 
 def with_position(df: DataFrame) -> DataFrame:
@@ -56,18 +59,32 @@ def with_position(df: DataFrame) -> DataFrame:
 class Marketplace:
     """The marketplace tables of one folder, raw and de-duplicated."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, deduplicated: bool = False):
-        """``deduplicated`` says the folder already holds de-duplicated tables
-        (as written by :meth:`materialize`), so repeats need not be removed again."""
+    def __init__(self, spark: SparkSession, base_dir: str, deduplicated: bool = False, fmt: str = "parquet"):
+        """``fmt`` is ``parquet`` or ``csv`` (headed files, as exported by the source system).
+        ``deduplicated`` says the folder already holds de-duplicated tables (as
+        written by :meth:`materialize`), so repeats need not be removed again."""
+        if fmt not in ("parquet", "csv"):
+            raise ValueError(f"unsupported table format {fmt!r}")
         self.spark = spark
         self.base_dir = base_dir
         self.deduplicated = deduplicated
+        self.fmt = fmt
 
     def raw(self, name: str) -> DataFrame:
         """A table as stored in the folder, read with its known file schema."""
+        return self._read(name).drop(*POSITION_COLS)
+
+    def raw_with_position(self, name: str) -> DataFrame:
+        """The raw table with each row's source file and place in it."""
+        return self._read(name)
+
+    def _read(self, name: str) -> DataFrame:
+        path = table_path(self.base_dir, name, self.fmt)
+        if self.fmt == "csv":
+            return read_csv_table(self.spark, path, raw_struct(SPECS[name]))
         if self.deduplicated:
-            return self.spark.read.parquet(table_path(self.base_dir, name))
-        return self.spark.read.schema(raw_struct(SPECS[name])).parquet(table_path(self.base_dir, name))
+            return with_position(self.spark.read.parquet(path))
+        return with_position(self.spark.read.schema(raw_struct(SPECS[name])).parquet(path))
 
     def _clean(self, name: str) -> DataFrame:
         if self.deduplicated:
@@ -131,7 +148,7 @@ class Marketplace:
         """First row per review_id in file order."""
         if self.deduplicated:
             return self.raw("reviews")
-        return dedupe_reviews_by_id(with_position(self.raw("reviews")))
+        return dedupe_reviews_by_id(self.raw_with_position("reviews"))
 
     @cached_property
     def geolocation(self) -> DataFrame:
