@@ -223,3 +223,37 @@ def test_every_person_gets_a_cluster(spark, sf_dir):
     clusters = models.rfm_cluster_segments(spark, sf_dir)
     assert clusters.count() == rfm.count()
     assert clusters.where(F.col("cluster").isNull()).count() == 0
+
+
+def test_streamed_monthly_revenue_updates_old_months_from_late_rows(spark, scratch):
+    from marketlens.plans.revenue import monthly_revenue
+    from marketlens.streaming.ingest import MonthlyRevenueStream
+
+    o_schema, i_schema = SPECS["shop_orders"].struct(), SPECS["order_items"].struct()
+
+    def o(*a, **k):
+        d = order(*a, **k)
+        return tuple(d.get(f.name) for f in o_schema.fields)
+
+    def i(*a, **k):
+        d = item(*a, **k)
+        return tuple(d.get(f.name) for f in i_schema.fields)
+
+    jan, feb = "2032-01-10 00:00:00", "2032-02-10 00:00:00"
+    job = MonthlyRevenueStream(spark, f"{scratch}/store")
+    # Lines arrive before their order; a repeat and a late line for January come last.
+    _arrive(spark, [[i("a", 1, price=10, freight=1)]], i_schema, f"{scratch}/items")
+    job.process_items(f"{scratch}/items", i_schema, o_schema, 1)
+    _arrive(spark, [[o("a", purchased=jan), o("b", purchased=feb)], [o("c", status="canceled", purchased=feb)]], o_schema, f"{scratch}/orders")
+    job.process_orders(f"{scratch}/orders", o_schema, i_schema, 1)
+    _arrive(spark, [[i("b", 1, price=5, freight=0), i("a", 1, price=10, freight=1)], [i("a", 2, price=100, freight=0)]], i_schema, f"{scratch}/items")
+    job.process_items(f"{scratch}/items", i_schema, o_schema, 1)
+    got = {r.order_month.month: r.revenue for r in job.current().collect()}
+
+    folder = write_tables(
+        spark,
+        shop_orders=[order("a", purchased=jan), order("b", purchased=feb), order("c", status="canceled", purchased=feb)],
+        order_items=[item("a", 1, price=10, freight=1), item("b", 1, price=5, freight=0), item("a", 2, price=100, freight=0)],
+    )
+    want = {r.order_month.month: r.revenue for r in monthly_revenue(spark, folder).collect()}
+    assert got == want == {1: 111, 2: 5}
