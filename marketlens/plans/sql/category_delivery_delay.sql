@@ -26,3 +26,4 @@ SELECT category, CAST(COUNT(*) AS BIGINT) AS num_orders,
          ELSE CAST(((2 * COUNT(*) FILTER (WHERE delay > 0) * 10000 + COUNT(delay)) // (2 * COUNT(delay))) / 100 AS DECIMAL(38,2)) END
         AS late_share_pct
 FROM d GROUP BY category
+ORDER BY avg_delivery_delay_days DESC NULLS LAST, category ASC

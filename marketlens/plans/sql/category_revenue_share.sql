@@ -20,3 +20,4 @@ SELECT category, CAST(rev AS DECIMAL(20,2)) AS category_revenue,
          ELSE CAST(sign(a) * sign(b) * ((2 * abs(a) + abs(b)) // (2 * abs(b))) / 100 AS DECIMAL(38,2)) END
         AS revenue_share_pct
 FROM x
+ORDER BY category_revenue DESC, category ASC

@@ -24,4 +24,4 @@ b AS (
 )
 SELECT delivery_bucket, CASE WHEN COUNT(review_score) = 0 THEN NULL
          ELSE CAST(sign(SUM(review_score)) * ((2 * abs(SUM(review_score)) * 100 + COUNT(review_score)) // (2 * COUNT(review_score))) / 100 AS DECIMAL(38,2)) END AS avg_review_score, CAST(COUNT(*) AS BIGINT) AS num_orders
-FROM b GROUP BY delivery_bucket ORDER BY avg_review_score DESC NULLS FIRST
+FROM b GROUP BY delivery_bucket ORDER BY avg_review_score DESC NULLS FIRST, delivery_bucket ASC

@@ -6,3 +6,4 @@ SELECT pay.payment_type, pay.payment_installments, CAST(COUNT(DISTINCT pay.order
 FROM pay JOIN o ON pay.order_id = o.order_id
 WHERE o.order_status = 'delivered'
 GROUP BY 1, 2
+ORDER BY pay.payment_type ASC NULLS LAST, pay.payment_installments ASC NULLS LAST

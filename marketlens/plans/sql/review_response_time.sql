@@ -7,3 +7,4 @@ SELECT review_score, CAST(COUNT(*) AS BIGINT) AS num_reviews, CAST(COUNT(days) A
          ELSE CAST(sign(SUM(days)) * ((2 * abs(SUM(days)) * 100 + COUNT(days)) // (2 * COUNT(days))) / 100 AS DECIMAL(38,2)) END
         AS avg_days_to_answer
 FROM d GROUP BY review_score
+ORDER BY review_score ASC NULLS LAST

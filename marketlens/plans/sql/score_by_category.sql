@@ -36,3 +36,4 @@ j AS (SELECT sc.*, oc.category FROM sc JOIN oc ON sc.order_id = oc.order_id)
 SELECT category, CASE WHEN COUNT(review_score) = 0 THEN NULL
          ELSE CAST(sign(SUM(review_score)) * ((2 * abs(SUM(review_score)) * 100 + COUNT(review_score)) // (2 * COUNT(review_score))) / 100 AS DECIMAL(38,2)) END AS avg_review_score, CAST(COUNT(DISTINCT order_id) AS BIGINT) AS num_orders
 FROM j GROUP BY category
+ORDER BY avg_review_score DESC NULLS FIRST, category ASC NULLS LAST

@@ -28,3 +28,4 @@ j AS (SELECT sc.*, pm.payment_type FROM sc LEFT JOIN pm ON sc.order_id = pm.orde
 SELECT payment_type, CASE WHEN COUNT(review_score) = 0 THEN NULL
          ELSE CAST(sign(SUM(review_score)) * ((2 * abs(SUM(review_score)) * 100 + COUNT(review_score)) // (2 * COUNT(review_score))) / 100 AS DECIMAL(38,2)) END AS avg_review_score, CAST(COUNT(*) AS BIGINT) AS num_orders
 FROM j GROUP BY payment_type
+ORDER BY avg_review_score DESC NULLS FIRST, payment_type ASC NULLS LAST

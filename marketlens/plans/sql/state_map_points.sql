@@ -45,4 +45,4 @@ ce AS (
 SELECT sm.customer_state AS state, sm.revenue, sm.num_orders, sm.avg_delivery_delay_days, sm.avg_review_score, ce.lat, ce.lng
 FROM sm JOIN ce ON sm.customer_state = ce.state
 WHERE ce.lat IS NOT NULL AND ce.lng IS NOT NULL
-ORDER BY sm.revenue DESC NULLS FIRST
+ORDER BY sm.revenue DESC NULLS FIRST, sm.customer_state ASC NULLS LAST

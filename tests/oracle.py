@@ -70,3 +70,17 @@ def assert_same_rows(spark_rows, duck_rows, columns=None):
     for g, w in zip(got, want):
         assert len(g) == len(w), f"width {len(g)} != {len(w)}"
         assert all(_close(a, b) for a, b in zip(g, w)), f"row differs:\n spark {g}\n duck  {w}\n cols {columns}"
+
+
+def ends_with_order_by(sql: str) -> bool:
+    """True when the statement's final clause orders its rows."""
+    tail = sql.strip().splitlines()[-3:]
+    return any("ORDER BY" in line.upper() and "OVER (" not in line.upper() for line in tail)
+
+
+def assert_same_order(spark_rows, duck_rows):
+    got = [tuple(_norm(v) for v in r) for r in spark_rows]
+    want = [tuple(_norm(v) for v in r) for r in duck_rows]
+    assert len(got) == len(want)
+    for i, (g, w) in enumerate(zip(got, want)):
+        assert all(_close(a, b) for a, b in zip(g, w)), f"row {i} differs:\n spark {g}\n duck  {w}"
