@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 DELIVERED = "delivered"
 
 _INT = "decimal(38,0)"
+# Operands are widened to this before scaling: exact for money (2 places),
+# coordinates (6 places) and integer sums up to 32 digits.
+_WIDE = "decimal(38,6)"
 
 
 def col_of(c: Column | str) -> Column:
@@ -60,15 +63,17 @@ def rounded_ratio(
     Null when either operand is null or the denominator is 0.
     Returns ``decimal(38, places)``.
     """
-    num = col_of(numerator)
-    den = col_of(denominator)
+    # Widen first, so scaling an integer sum cannot overflow a long.
+    num = col_of(numerator).cast(_WIDE)
+    den = col_of(denominator).cast(_WIDE)
     # a = num * times * 10^(places + ds) and d = den * 10^ds are whole numbers,
     # and a / d is the wanted value times 10^places.
     a = (num * F.lit(times) * F.lit(10 ** (places + denominator_scale))).cast(_INT)
     d = F.nullif((den * F.lit(10**denominator_scale)).cast(_INT), F.lit(0).cast(_INT))
-    # `div` truncates toward zero; the remainder then carries the sign of a.
-    q = F.call_function("div", a, d).cast(_INT)
-    rem = a - q * d
+    # The remainder keeps the sign of a; a - rem is an exact multiple of d, so
+    # the decimal division below is exact (it truncates a / d toward zero).
+    rem = a % d
+    q = ((a - rem) / d).cast(_INT)
     away = F.when(F.abs(rem) * 2 >= F.abs(d), F.signum(a) * F.signum(d)).otherwise(F.lit(0.0))
     rounded = q + away.cast(_INT)
     return (rounded / F.lit(10**places)).cast(f"decimal(38,{places})")
