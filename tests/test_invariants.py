@@ -84,3 +84,22 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(spark, sf_dir, job):
     # Reading the raw tables pushes the status filter into the scan where one is used.
     if job is revenue.monthly_revenue:
         assert "PushedFilters: [IsNotNull(order_status), EqualTo(order_status,delivered)]" in plan
+
+
+@pytest.mark.parametrize(
+    "job, key",
+    [
+        (sellers.seller_shipping, "seller_id"),
+        (customers.customer_rfm, "customer_unique_id"),
+        (geography.state_metrics, "customer_state"),
+        (products.top_categories, "category"),
+    ],
+    ids=["seller", "person", "state", "category"],
+)
+def test_hot_keys_are_combined_before_their_shuffle(spark, sf_dir, job, key):
+    plan = job(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    shuffles = [i for i, line in enumerate(lines) if f"Exchange hashpartitioning({key}" in line]
+    assert shuffles, f"no shuffle on {key}"
+    below = "\n".join(lines[shuffles[0] + 1 : shuffles[0] + 4])
+    assert "HashAggregate" in below and "partial_" in below
