@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 import tempfile
 from decimal import Decimal
 
@@ -85,5 +84,3 @@ def payment(order_id, seq, kind, value, installments=1):
         "payment_value": money(value),
     }
 
-
-__all__ = ["write_tables", "order", "item", "customer", "review", "payment", "ts", "money", "os"]
