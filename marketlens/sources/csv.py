@@ -21,6 +21,30 @@ from marketlens.schema import TableSpec
 
 _BOM = "﻿"
 
+# Texts that pandas' CSV reader takes as missing by default (the empty field
+# is already null here).  Pass these as ``null_tokens`` to read files the way
+# a pandas-based loader of the same exports would.
+PANDAS_NULL_TOKENS = (
+    "#N/A",
+    "#N/A N/A",
+    "#NA",
+    "-1.#IND",
+    "-1.#QNAN",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "1.#QNAN",
+    "<NA>",
+    "N/A",
+    "NA",
+    "NULL",
+    "NaN",
+    "None",
+    "n/a",
+    "nan",
+    "null",
+)
+
 
 def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Every column of a headed CSV file as text, named by the header."""

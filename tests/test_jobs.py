@@ -257,3 +257,16 @@ def test_streamed_monthly_revenue_updates_old_months_from_late_rows(spark, scrat
     )
     want = {r.order_month.month: r.revenue for r in monthly_revenue(spark, folder).collect()}
     assert got == want == {1: 111, 2: 5}
+
+
+def test_csv_null_tokens_are_opt_in(spark, scratch):
+    from marketlens.sources.csv import PANDAS_NULL_TOKENS
+
+    path = f"{scratch}/customers.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("customer_id,customer_unique_id,customer_zip_code_prefix,customer_city,customer_state\n")
+        fh.write("c1,u1,01037,NA,null\n")
+    kept, _ = csv_scan(spark, path, CUSTOMERS)
+    assert tuple(kept.first()) == ("c1", "u1", "01037", "NA", "null")
+    nulled, _ = csv_scan(spark, path, CUSTOMERS, null_tokens=PANDAS_NULL_TOKENS)
+    assert tuple(nulled.first()) == ("c1", "u1", "01037", None, None)
