@@ -13,13 +13,21 @@ ROW_COL = "_source_row"
 POSITION_COLS = (FILE_COL, ROW_COL)
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
+def distinct_rows(df: DataFrame, copies_key: Sequence[str] = ()) -> DataFrame:
     """One copy of each fully identical row (nulls equal nulls, text exact, numbers by value).
 
     Planned as a partial aggregation on every executor before the shuffle, so
     copies of a row collapse where they are read: even a row repeated across a
     third of the table sends one copy per input split over the network.
+
+    ``copies_key`` names columns whose equal values mark copies of one row, as
+    the marketplace tables guarantee for their keys.  De-duplicating on them
+    gives the same rows, but only the key is shuffled on, the columns a query
+    does not use are pruned down to the scan, and later joins and
+    aggregations on the key reuse the partitioning.
     """
+    if copies_key:
+        return df.dropDuplicates(list(copies_key))
     return df.dropDuplicates()
 
 

@@ -1,4 +1,8 @@
-"""Jobs that validate the marketplace tables: data-quality checks and declared constraints."""
+"""Jobs that validate the marketplace tables: data-quality checks and declared constraints.
+
+These jobs check the guarantees other jobs rely on, so they compare whole rows
+when removing repeats rather than trusting that equal keys mean copies.
+"""
 
 from __future__ import annotations
 
@@ -43,69 +47,69 @@ def quality_checks_of(m: Marketplace) -> dict[str, DataFrame]:
 
 
 def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dq.data_quality_report(quality_checks_of(Marketplace(spark, base_dir)))
+    return dq.data_quality_report(quality_checks_of(Marketplace(spark, base_dir, trust_keys=False)))
 
 
 def dq_orphan_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = Marketplace(spark, base_dir)
+    m = Marketplace(spark, base_dir, trust_keys=False)
     return dq.dq_orphan_orders(m.orders, m.customers)
 
 
 def dq_orphan_item_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = Marketplace(spark, base_dir)
+    m = Marketplace(spark, base_dir, trust_keys=False)
     return dq.dq_orphan_item_products(m.items, m.products)
 
 
 def dq_orphan_item_sellers(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = Marketplace(spark, base_dir)
+    m = Marketplace(spark, base_dir, trust_keys=False)
     return dq.dq_orphan_item_sellers(m.items, m.sellers)
 
 
 def dq_orphan_payments(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = Marketplace(spark, base_dir)
+    m = Marketplace(spark, base_dir, trust_keys=False)
     return dq.dq_orphan_payments(m.payments, m.orders)
 
 
 def dq_orphan_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = Marketplace(spark, base_dir)
+    m = Marketplace(spark, base_dir, trust_keys=False)
     return dq.dq_orphan_reviews(m.reviews, m.orders)
 
 
 def dq_duplicate_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dq.dq_duplicate_orders(Marketplace(spark, base_dir).orders)
+    return dq.dq_duplicate_orders(Marketplace(spark, base_dir, trust_keys=False).orders)
 
 
 def dq_nonpositive_prices(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dq.dq_nonpositive_prices(Marketplace(spark, base_dir).items)
+    return dq.dq_nonpositive_prices(Marketplace(spark, base_dir, trust_keys=False).items)
 
 
 def dq_negative_payments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dq.dq_negative_payments(Marketplace(spark, base_dir).payments)
+    return dq.dq_negative_payments(Marketplace(spark, base_dir, trust_keys=False).payments)
 
 
 def dq_delivered_before_purchase(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dq.dq_delivered_before_purchase(Marketplace(spark, base_dir).orders)
+    return dq.dq_delivered_before_purchase(Marketplace(spark, base_dir, trust_keys=False).orders)
 
 
 def dq_review_score_range(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dq.dq_review_score_range(Marketplace(spark, base_dir).reviews)
+    return dq.dq_review_score_range(Marketplace(spark, base_dir, trust_keys=False).reviews)
 
 
 def dq_missing_purchase_time(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dq.dq_missing_purchase_time(Marketplace(spark, base_dir).orders)
+    return dq.dq_missing_purchase_time(Marketplace(spark, base_dir, trust_keys=False).orders)
 
 
 def dq_status_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dq.dq_status_profile(Marketplace(spark, base_dir).orders)
+    return dq.dq_status_profile(Marketplace(spark, base_dir, trust_keys=False).orders)
 
 
 def enforce_primary_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    tables = loaded_tables(Marketplace(spark, base_dir))
+    tables = loaded_tables(Marketplace(spark, base_dir, trust_keys=False))
     return _union([primary_key_violations(s, tables[s.name]) for s in TABLES if s.primary_key])
 
 
 def enforce_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = Marketplace(spark, base_dir)
+    m = Marketplace(spark, base_dir, trust_keys=False)
     tables = loaded_tables(m)
     parents = dict(tables)
     parents["product_category_name_translation"] = m.translation_completed
@@ -113,18 +117,18 @@ def enforce_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def enforce_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
-    tables = loaded_tables(Marketplace(spark, base_dir))
+    tables = loaded_tables(Marketplace(spark, base_dir, trust_keys=False))
     return _union([not_null_violations(s, tables[s.name]) for s in TABLES if s.required])
 
 
 def enforce_checks(spark: SparkSession, base_dir: str) -> DataFrame:
-    tables = loaded_tables(Marketplace(spark, base_dir))
+    tables = loaded_tables(Marketplace(spark, base_dir, trust_keys=False))
     return _union([check_violations(s, tables[s.name]) for s in TABLES if s.checks])
 
 
 def conform_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every value of the de-duplicated tables that does not fit its declared type or length."""
-    m = Marketplace(spark, base_dir)
+    m = Marketplace(spark, base_dir, trust_keys=False)
     parts = []
     for spec in TABLES:
         deduped = m.raw(spec.name).dropDuplicates()
@@ -134,6 +138,6 @@ def conform_schema(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def conformed_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """One table in its declared types (values that do not fit become null)."""
-    return conform(SPECS[name], Marketplace(spark, base_dir).raw(name).dropDuplicates())[0]
+    return conform(SPECS[name], Marketplace(spark, base_dir, trust_keys=False).raw(name).dropDuplicates())[0]
 
 

@@ -56,6 +56,9 @@ class TableSpec:
     # Column that identifies a row for de-duplication by first occurrence;
     # tables without one drop exact repeated rows.
     first_by: tuple[str, ...] = field(default=())
+    # Key whose equal values mark copies of one row (the tables guarantee it),
+    # so de-duplicating on it equals dropping exact repeats.
+    copies_key: tuple[str, ...] = field(default=())
 
     @property
     def column_names(self) -> list[str]:
@@ -85,12 +88,14 @@ CUSTOMERS = TableSpec(
     ),
     primary_key=("customer_id",),
     required=("customer_unique_id",),
+    copies_key=("customer_id",),
 )
 
 SELLERS = TableSpec(
     "sellers",
     (_s("seller_id", 50), _s("seller_zip_code_prefix", 10), _s("seller_city", 100), _s("seller_state", 5)),
     primary_key=("seller_id",),
+    copies_key=("seller_id",),
 )
 
 TRANSLATION = TableSpec(
@@ -116,6 +121,7 @@ PRODUCTS = TableSpec(
     references=(
         Reference("product_category_name", "product_category_name_translation", "product_category_name"),
     ),
+    copies_key=("product_id",),
 )
 
 ORDERS = TableSpec(
@@ -133,6 +139,7 @@ ORDERS = TableSpec(
     primary_key=("order_id",),
     references=(Reference("customer_id", "customers", "customer_id"),),
     required=("order_status",),
+    copies_key=("order_id",),
 )
 
 ORDER_ITEMS = TableSpec(
@@ -154,6 +161,7 @@ ORDER_ITEMS = TableSpec(
     ),
     required=("order_item_id",),
     checks=(Check("price_nonnegative", "price", low=0), Check("freight_nonnegative", "freight_value", low=0)),
+    copies_key=("order_id", "order_item_id"),
 )
 
 PAYMENTS = TableSpec(
@@ -169,6 +177,7 @@ PAYMENTS = TableSpec(
     references=(Reference("order_id", "shop_orders", "order_id"),),
     required=("payment_sequential",),
     checks=(Check("payment_nonnegative", "payment_value", low=0),),
+    copies_key=("order_id", "payment_sequential"),
 )
 
 REVIEWS = TableSpec(

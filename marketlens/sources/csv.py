@@ -87,13 +87,15 @@ def csv_scan(
     return conform(spec, text.select(*cols))
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
+def read_csv_table(
+    spark: SparkSession, path: str, schema: StructType, multiline: bool = True, positions: bool = False
+) -> DataFrame:
     """A headed CSV file or folder read into ``schema``, columns by header name.
 
     Text that does not parse as its column's type becomes null (the load's
-    conformance step reports such values).  Each row also carries its file
-    and its place in it (split start, then scan order), so first-in-file-order
-    rules hold for CSV input too.
+    conformance step reports such values).  With ``positions`` each row also
+    carries its file and its place in it (split start, then scan order), so
+    first-in-file-order rules hold for CSV input too.
     """
     text = read_csv_text(spark, path, multiline)
     missing = [f.name for f in schema.fields if f.name not in text.columns]
@@ -103,6 +105,8 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType, multiline
         (F.col(f.name) if isinstance(f.dataType, StringType) else parse_as(F.col(f.name), f.dataType)).alias(f.name)
         for f in schema.fields
     ]
+    if not positions:
+        return text.select(*cols)
     return text.select(
         *cols,
         F.col("_metadata.file_path").alias("_source_file"),

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from marketlens.operators.categories import patch_categories
 from marketlens.operators.dedupe import (
     FILE_COL,
-    POSITION_COLS,
     ROW_COL,
     dedupe_reviews_by_id,
     distinct_rows,
@@ -60,37 +59,51 @@ def with_position(df: DataFrame) -> DataFrame:
 class Marketplace:
     """The marketplace tables of one folder, raw and de-duplicated."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, deduplicated: bool = False, fmt: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        base_dir: str,
+        deduplicated: bool = False,
+        fmt: str = "parquet",
+        trust_keys: bool = True,
+    ):
         """``fmt`` is ``parquet`` or ``csv`` (headed files, as exported by the source system).
         ``deduplicated`` says the folder already holds de-duplicated tables (as
-        written by :meth:`materialize`), so repeats need not be removed again."""
+        written by :meth:`materialize`), so repeats need not be removed again.
+        ``trust_keys`` de-duplicates on each table's copies key (rows equal in
+        it are copies); jobs that verify that guarantee pass False and compare
+        whole rows."""
         if fmt not in ("parquet", "csv"):
             raise ValueError(f"unsupported table format {fmt!r}")
         self.spark = spark
         self.base_dir = base_dir
         self.deduplicated = deduplicated
         self.fmt = fmt
+        self.trust_keys = trust_keys
 
     def raw(self, name: str) -> DataFrame:
         """A table as stored in the folder, read with its known file schema."""
-        return self._read(name).drop(*POSITION_COLS)
+        return self._read(name)
 
     def raw_with_position(self, name: str) -> DataFrame:
         """The raw table with each row's source file and place in it."""
-        return self._read(name)
+        if self.fmt == "csv":
+            return self._read(name, positions=True)
+        return with_position(self._read(name))
 
-    def _read(self, name: str) -> DataFrame:
+    def _read(self, name: str, positions: bool = False) -> DataFrame:
         path = table_path(self.base_dir, name, self.fmt)
         if self.fmt == "csv":
-            return read_csv_table(self.spark, path, raw_struct(SPECS[name]))
+            return read_csv_table(self.spark, path, raw_struct(SPECS[name]), positions=positions)
         if self.deduplicated:
-            return with_position(self.spark.read.parquet(path))
-        return with_position(self.spark.read.schema(raw_struct(SPECS[name])).parquet(path))
+            return self.spark.read.parquet(path)
+        return self.spark.read.schema(raw_struct(SPECS[name])).parquet(path)
 
     def _clean(self, name: str) -> DataFrame:
         if self.deduplicated:
             return self.raw(name)
-        return distinct_rows(self.raw(name))
+        key = SPECS[name].copies_key if self.trust_keys else ()
+        return distinct_rows(self.raw(name), key)
 
     def materialize(self, folder: str) -> "Marketplace":
         """Write every de-duplicated table once under ``folder`` and read them from there.

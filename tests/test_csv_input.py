@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType
 
 from marketlens.plans import geography, mart, revenue, sellers
 from marketlens.sources.tables import TABLE_NAMES, Marketplace, table_path
+from tests.oracle import normalized
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +31,7 @@ def csv_dir(spark, sf_dir):
 
 
 def _same(a, b) -> bool:
-    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    return normalized(a.collect()) == normalized(b.collect())
 
 
 @pytest.mark.parametrize(

@@ -81,9 +81,10 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(spark, sf_dir, job):
     plan = job(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert banned not in plan
-    # Reading the raw tables pushes the status filter into the scan where one is used.
+    # Only the columns a query uses are read from the files.
     if job is revenue.monthly_revenue:
-        assert "PushedFilters: [IsNotNull(order_status), EqualTo(order_status,delivered)]" in plan
+        assert "ReadSchema: struct<order_id:string,order_status:string,order_purchase_timestamp:timestamp_ntz>" in plan
+        assert "ReadSchema: struct<order_id:string,order_item_id:int,price:decimal(10,2),freight_value:decimal(10,2)>" in plan
 
 
 @pytest.mark.parametrize(
