@@ -58,15 +58,19 @@ def foreign_key_violations(spec: TableSpec, df: DataFrame, parents: Mapping[str,
     """
     parts = []
     for ref in spec.references:
-        child = df.where(F.col(ref.column).isNotNull()).select(F.col(ref.column).cast("string").alias("value"))
+        # Count child rows per referenced value first (combined map-side), so the
+        # anti-join sees each distinct value once and reuses that partitioning.
+        counts = (
+            df.where(F.col(ref.column).isNotNull())
+            .groupBy(F.col(ref.column).cast("string").alias("value"))
+            .agg(F.count(F.lit(1)).alias("rows"))
+        )
         parent = parents.get(ref.parent)
         if parent is not None:
             keys = parent.select(F.col(ref.parent_column).cast("string").alias("value")).distinct()
-            child = child.join(keys, "value", "left_anti")
+            counts = counts.join(keys, "value", "left_anti")
         parts.append(
-            child.groupBy("value")
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(
+            counts.select(
                 F.lit(spec.name).alias("table_name"),
                 F.lit(ref.column).alias("column_name"),
                 "value",
