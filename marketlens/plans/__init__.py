@@ -1,0 +1 @@
+"""Jobs: each takes a Spark session and a folder of tables and returns a DataFrame."""

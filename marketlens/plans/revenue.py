@@ -127,38 +127,3 @@ def monthly_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Marketplace(spark, base_dir)
     return monthly_cohort_retention_of(m.orders, m.customers)
 
-
-__all__ = [
-    "PAYMENT_TYPES",
-    "delivered_order_values",
-    "monthly_revenue",
-    "monthly_revenue_of",
-    "revenue_kpis",
-    "revenue_kpis_of",
-    "monthly_payment_type_pivot",
-    "monthly_payment_type_pivot_of",
-    "monthly_cohort_retention",
-    "monthly_cohort_retention_of",
-    "payment_installment_profile",
-    "payment_installment_profile_of",
-]
-
-
-def payment_installment_profile_of(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Payment rows of delivered orders per type and number of installments: orders, rows and amount."""
-    delivered = orders.where(is_delivered()).select("order_id")
-    return (
-        payments.join(delivered, "order_id")
-        .groupBy("payment_type", "payment_installments")
-        .agg(
-            F.count_distinct("order_id").alias("num_orders"),
-            F.count(F.lit(1)).alias("num_payments"),
-            F.sum("payment_value").alias("total_paid"),
-        )
-        .orderBy(F.col("payment_type").asc_nulls_last(), F.col("payment_installments").asc_nulls_last())
-    )
-
-
-def payment_installment_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    m = Marketplace(spark, base_dir)
-    return payment_installment_profile_of(m.orders, m.payments)
