@@ -28,7 +28,8 @@ def state_metrics_of(
     )
     return per_order.groupBy("customer_state").agg(
         F.sum("order_value").cast("decimal(31,2)").alias("revenue"),
-        F.count_distinct("order_id").alias("num_orders"),
+        # One row per order: the joins above are to sides unique on their keys.
+        F.count(F.lit(1)).alias("num_orders"),
         rounded_ratio(F.sum("delay"), F.count("delay")).alias("avg_delivery_delay_days"),
         rounded_ratio(F.sum("review_score"), F.count("review_score")).alias("avg_review_score"),
     )
