@@ -84,6 +84,26 @@ def foreign_key_violations(spec: TableSpec, df: DataFrame, parents: Mapping[str,
     return _union_all(parts)
 
 
+def dangling_rows(spec: TableSpec, df: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame | None:
+    """Every row with a non-null reference to no parent row: table, column, the row's own key and the value.
+
+    None for a table without references; a parent missing from ``parents`` counts as empty.
+    """
+    parts = []
+    for ref in spec.references:
+        rows = df.where(F.col(ref.column).isNotNull()).withColumn("value", F.col(ref.column).cast("string"))
+        parent = parents.get(ref.parent)
+        if parent is not None:
+            rows = rows.join(parent.select(F.col(ref.parent_column).cast("string").alias("value")), "value", "left_anti")
+        row_key = key_text(*spec.primary_key) if spec.primary_key else F.lit(None).cast("string")
+        parts.append(
+            rows.select(
+                F.lit(spec.name).alias("table_name"), F.lit(ref.column).alias("column_name"), row_key.alias("row_key"), "value"
+            )
+        )
+    return _union_all(parts) if parts else None
+
+
 def not_null_violations(spec: TableSpec, df: DataFrame) -> DataFrame:
     """Rows with a null in a required column; one row per row and column."""
     parts = [
@@ -135,13 +155,14 @@ def _problem(column: str, rule, value):
     )
 
 
-def conform(spec: TableSpec, df: DataFrame) -> tuple[DataFrame, DataFrame]:
+def conform(spec: TableSpec, df: DataFrame, by_row: bool = False) -> tuple[DataFrame, DataFrame]:
     """Cast ``df`` to the declared types and list every value that does not fit.
 
     Returns ``(typed, violations)``.  A violation is a non-null value that
     becomes null (``unparsable`` for text that is not a number or time,
     ``overflow`` for a number too large after rounding) or text longer than its
-    declared length (``too_long``, counting characters).  Violations are
+    declared length (``too_long``, counting characters).  With ``by_row`` each
+    violation names its row by ``row_key``; otherwise violations are
     counted per table, column, rule and offending value, all in one pass over
     the table: each row contributes an array of its problems, which is
     exploded and aggregated.
@@ -177,10 +198,15 @@ def conform(spec: TableSpec, df: DataFrame) -> tuple[DataFrame, DataFrame]:
     typed_df = df.select(*typed_cols)
     if not problems:
         violations = df.sparkSession.createDataFrame(
-            [], "table_name string, column_name string, rule string, bad_value string, rows bigint"
+            [],
+            "table_name string, column_name string, rule string, bad_value string, "
+            + ("row_key string" if by_row else "rows bigint"),
         )
         return typed_df, violations
-    found = df.select(F.explode(F.filter(F.array(*problems), lambda p: p.isNotNull())).alias("p"))
+    row_key = key_text(*spec.primary_key) if spec.primary_key else F.lit(None).cast("string")
+    found = df.select(row_key.alias("row_key"), F.explode(F.filter(F.array(*problems), lambda p: p.isNotNull())).alias("p"))
+    if by_row:
+        return typed_df, found.select(F.lit(spec.name).alias("table_name"), "p.column_name", "p.rule", "p.bad_value", "row_key")
     violations = (
         found.groupBy("p.column_name", "p.rule", "p.bad_value")
         .agg(F.count(F.lit(1)).alias("rows"))

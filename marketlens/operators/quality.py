@@ -1,9 +1,9 @@
 """Data-quality checks over the loaded tables.
 
 Each check returns the offending rows, so an empty result is a pass.  Orphan
-checks are left-anti joins: the parent side is reduced to its distinct keys,
-and adaptive execution broadcasts it when that key set is measured small or
-runs a shuffled anti-join when it is not.  A null reference matches nothing,
+checks are left-anti joins.  Repeats among the parents change nothing there,
+so the parent may come as read: both sides then reach the join by a shuffle of
+its own, and adaptive execution can split a parent that very many rows name.  A null reference matches nothing,
 so it is reported as an orphan (unlike the foreign-key constraint, which lets
 null pass).
 """
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 
 def _orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    keys = parent.select(F.col(parent_column).alias("_parent_key")).distinct()
+    keys = parent.select(F.col(parent_column).alias("_parent_key"))
     return child.join(keys, child[column] == keys["_parent_key"], "left_anti")
 
 

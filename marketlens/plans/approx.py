@@ -7,6 +7,8 @@ a large share of the rows costs no more to merge than any other.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +25,9 @@ QUANTILE_ACCURACY = 10_000
 # Products on more than 1% of lines must be reported and none under 0.5% may
 # be; the report cut-off sits between the two.
 REPORT_SHARE = 0.0075
-# Frequent-items sketch size and the number of largest estimates examined.
+# Frequent-items sketch size, and the share of all lines by which its counts may be off at most, times that size.
 ITEMS_TRACKED = 10_000
-TOP_CANDIDATES = 200
+SKETCH_ERROR = 3.5
 
 
 def approx_distinct_buyers_by_month_of(orders: DataFrame, customers: DataFrame, lg_k: int = DISTINCT_LG_K):
@@ -70,19 +72,22 @@ def approx_delivery_delay_quantiles_of(
 def approx_top_products_of(
     items: DataFrame,
     report_share: float = REPORT_SHARE,
-    candidates: int = TOP_CANDIDATES,
     items_tracked: int = ITEMS_TRACKED,
 ) -> DataFrame:
     """Products on more than ``report_share`` of all order lines, with estimated line counts.
 
     A frequent-items sketch tracking ``items_tracked`` items estimates every
     count within 3.5 / ``items_tracked`` of all lines (0.035% here, inside the
-    0.1% allowed).  At most 1 / 0.00965 products can reach an estimate of
-    0.965% of the lines, so the ``candidates`` largest estimates include every
-    product truly over 1%; the report cut-off at 0.75% then keeps all of those
-    and no product truly under 0.5%.  N, the number of lines, is a scalar
+    0.1% allowed).  The report cut-off at 0.75% keeps every product truly over
+    1% and none truly under 0.5%.  The number of estimates examined follows
+    from the cut-off: no more products than that can reach it.  A cut-off
+    within twice the error needs a larger sketch and is refused.  N, the number of lines, is a scalar
     subquery over the same lines.
     """
+    error = SKETCH_ERROR / items_tracked
+    if report_share <= 2 * error:
+        raise ValueError(f"report_share {report_share} needs items_tracked over {2 * SKETCH_ERROR / report_share:.0f}")
+    candidates = min(items_tracked, math.ceil(1 / (report_share - error)))
     n_lines = items.agg(F.count(F.lit(1))).scalar()
     sketch = items.where(F.col("product_id").isNotNull()).agg(
         F.expr(f"approx_top_k(product_id, {candidates}, {items_tracked})").alias("top")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import is_delivered, rounded_ratio, whole_days
 from marketlens.operators.rollups import latest_review, order_item_rollup, order_payment_rollup
-from marketlens.plans.products import lines_with_category
+from marketlens.plans.products import category_lookup, lines_with_category
 from marketlens.sources.tables import Marketplace
 
 # Delay buckets, checked in this order (first match wins).
@@ -117,7 +117,7 @@ def score_by_order_size(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def score_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Marketplace(spark, base_dir)
-    return score_by_category_of(m.orders, m.items, m.products, m.translation, m.reviews)
+    return score_by_category_of(m.orders, m.items, category_lookup(m), m.translation, m.reviews)
 
 
 def delay_score_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -167,7 +167,7 @@ def review_response_time_of(reviews: DataFrame) -> DataFrame:
 
 def category_delivery_delay(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Marketplace(spark, base_dir)
-    return category_delivery_delay_of(m.orders, m.items, m.products, m.translation)
+    return category_delivery_delay_of(m.orders, m.items, category_lookup(m), m.translation)
 
 
 def review_response_time(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -125,4 +125,6 @@ def state_map_points(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def seller_customer_state_flow(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Marketplace(spark, base_dir)
-    return seller_customer_state_flow_of(m.items, m.sellers, m.orders, m.customers)
+    return seller_customer_state_flow_of(
+        m.items, m.lookup("sellers", "seller_id", "seller_state"), m.orders, m.customers
+    )

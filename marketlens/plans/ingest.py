@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.categories import missing_categories as find_missing_categories
 from marketlens.operators.dedupe import distinct_rows
-from marketlens.sources.store import new_run_dir, table_append, write_table
+from marketlens.sources.store import new_run_dir, stored_table, table_append, write_table
 from marketlens.sources.tables import Marketplace
 
 
@@ -27,16 +27,18 @@ def missing_categories(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def patch_categories(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Store the translation, then append each missing category mapped to itself.
+    """Store the translation unless it is stored already, then append each missing category mapped to itself.
 
     Returns the stored table after the append: the original rows unchanged plus
-    one row per product category it lacked.  The added rows exclude names
-    already present, so patching again adds nothing.
+    one row per product category it lacked.  Missing names are found against
+    the stored rows, so patching the same store again adds nothing.
     """
     m = Marketplace(spark, base_dir)
     path = store_dir or new_run_dir(spark, "product_category_name_translation")
-    write_table(m.translation, path)
-    added = find_missing_categories(m.products, m.translation).select(
+    stored = stored_table(spark, path)
+    if stored is None:
+        stored = write_table(m.translation, path)
+    added = find_missing_categories(m.products, stored).select(
         "product_category_name", F.col("product_category_name").alias("product_category_name_english")
     )
     return table_append(added, path)

@@ -120,6 +120,20 @@ def delivery_delay_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return delivery_delay(Marketplace(spark, base_dir).orders)
 
 
+def changed_order_ids(
+    items: DataFrame, payments: DataFrame, reviews: DataFrame, all_reviews: DataFrame
+) -> DataFrame:
+    """Orders whose summary a batch of new child rows can change.
+
+    These are the orders that the rows name, and every order in ``all_reviews``
+    (all review rows, repeats included) that shares a review id with the batch:
+    the first row of an id counts, so a new row can take the id from another order.
+    """
+    rivals = all_reviews.join(reviews.select("review_id").distinct(), "review_id", "left_semi")
+    named = [df.select("order_id") for df in (items, payments, reviews, rivals)]
+    return named[0].unionByName(named[1]).unionByName(named[2]).unionByName(named[3]).distinct()
+
+
 def refresh_order_summary(
     stored: DataFrame,
     orders: DataFrame,
@@ -133,7 +147,7 @@ def refresh_order_summary(
     """Merge the orders touched by new child rows into a stored order summary.
 
     ``orders`` … ``reviews`` are the full current tables and ``changed_orders``
-    holds the ``order_id`` of every order that received rows.  Only those
+    holds the ``order_id`` of every order they can change (:func:`changed_order_ids`).  Only those
     orders are rebuilt: each table is first semi-joined to the changed ids, so
     the rollups and joins run over the changed orders alone.  Rows of all other
     orders are carried over unchanged.  The merged table is written to

@@ -37,6 +37,11 @@ def product_categories(products: DataFrame, translation: DataFrame) -> DataFrame
     )
 
 
+def category_lookup(m: Marketplace) -> DataFrame:
+    """Each product's native category, in a form that a product on very many lines can be joined to."""
+    return m.lookup("products", "product_id", "product_category_name")
+
+
 def lines_with_category(items: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
     """Order lines with the English category of their product; lines without one drop out."""
     return items.join(product_categories(products, translation), "product_id")
@@ -117,7 +122,7 @@ def top_category_seller_late_rate_of(lines: DataFrame, orders: DataFrame, top_n:
 
 
 def _lines(m: Marketplace) -> DataFrame:
-    return lines_with_category(m.items, m.products, m.translation)
+    return lines_with_category(m.items, category_lookup(m), m.translation)
 
 
 # Jobs over a folder of tables.

@@ -43,7 +43,9 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def quality_checks_of(m: Marketplace) -> dict[str, DataFrame]:
-    return dq.quality_checks(m.orders, m.customers, m.items, m.products, m.sellers, m.payments, m.reviews)
+    return dq.quality_checks(
+        m.orders, m.raw("customers"), m.items, m.raw("products"), m.raw("sellers"), m.payments, m.reviews
+    )
 
 
 def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -52,27 +54,27 @@ def data_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dq_orphan_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Marketplace(spark, base_dir, trust_keys=False)
-    return dq.dq_orphan_orders(m.orders, m.customers)
+    return dq.dq_orphan_orders(m.orders, m.raw("customers"))
 
 
 def dq_orphan_item_products(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Marketplace(spark, base_dir, trust_keys=False)
-    return dq.dq_orphan_item_products(m.items, m.products)
+    return dq.dq_orphan_item_products(m.items, m.raw("products"))
 
 
 def dq_orphan_item_sellers(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Marketplace(spark, base_dir, trust_keys=False)
-    return dq.dq_orphan_item_sellers(m.items, m.sellers)
+    return dq.dq_orphan_item_sellers(m.items, m.raw("sellers"))
 
 
 def dq_orphan_payments(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Marketplace(spark, base_dir, trust_keys=False)
-    return dq.dq_orphan_payments(m.payments, m.orders)
+    return dq.dq_orphan_payments(m.payments, m.raw("shop_orders"))
 
 
 def dq_orphan_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Marketplace(spark, base_dir, trust_keys=False)
-    return dq.dq_orphan_reviews(m.reviews, m.orders)
+    return dq.dq_orphan_reviews(m.reviews, m.raw("shop_orders"))
 
 
 def dq_duplicate_orders(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from marketlens.plans.customers import customer_rfm_of, repeat_purchase_rate_of,
 from marketlens.plans.customers import segment_counts_of, segment_revenue_of
 from marketlens.plans.delivery import delivery_vs_reviews_of
 from marketlens.plans.geography import state_centroids_of, state_map_points_of, state_metrics_of, state_performance_of
-from marketlens.plans.products import lines_with_category, top_categories_of
+from marketlens.plans.products import category_lookup, lines_with_category, top_categories_of
 from marketlens.plans.revenue import monthly_revenue_of, revenue_kpis_of
 from marketlens.plans.sellers import seller_reviews_of, seller_scorecard_of, seller_shipping_of, top_by
 from marketlens.sources.store import new_run_dir
@@ -46,7 +46,7 @@ DASHBOARD: dict[str, Result] = {
     "rfm_segments": _segments,
     "segment_counts": lambda m: segment_counts_of(_segments(m)),
     "segment_revenue": lambda m: segment_revenue_of(_segments(m)),
-    "top_categories": lambda m: top_categories_of(lines_with_category(m.items, m.products, m.translation)),
+    "top_categories": lambda m: top_categories_of(lines_with_category(m.items, category_lookup(m), m.translation)),
     "delivery_vs_reviews": lambda m: delivery_vs_reviews_of(m.orders, m.reviews),
     "state_map_points": lambda m: state_map_points_of(_performance(m)),
     "seller_scorecard": _scorecard,

@@ -1,7 +1,8 @@
 """Reading headed comma-separated files with a declared schema.
 
-Columns are matched by header name, not position, so files whose columns come
-in another order read correctly.  Quoted fields may hold commas, doubled
+Columns are matched by header name, not position, so a file whose columns come
+in another order reads correctly.  Within one folder all files must have the
+same column order; one that differs stops the read with an error.  Quoted fields may hold commas, doubled
 quotes and CR/LF line breaks; backslashes are ordinary characters.  Parsing
 multi-line records makes each file one unsplittable scan task, so large
 inputs should arrive as many files, which Spark then reads in parallel.
@@ -57,6 +58,8 @@ def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> Dat
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
+        # A file whose columns come in another order than the first one's stops the read.
+        .option("enforceSchema", False)
         .csv(path)
     )
     return df.toDF(*[c.lstrip(_BOM) for c in df.columns])
@@ -88,12 +91,19 @@ def csv_scan(
 
 
 def read_csv_table(
-    spark: SparkSession, path: str, schema: StructType, multiline: bool = True, positions: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    multiline: bool = True,
+    positions: bool = False,
+    null_tokens: Sequence[str] = (),
+    parsed: bool = True,
 ) -> DataFrame:
     """A headed CSV file or folder read into ``schema``, columns by header name.
 
-    Text that does not parse as its column's type becomes null (the load's
-    conformance step reports such values).  With ``positions`` each row also
+    Texts in ``null_tokens`` are null.  Text that does not parse as its
+    column's type becomes null too, unless ``parsed`` is False: then every
+    value stays text, for a caller that checks it.  With ``positions`` each row also
     carries its file and its place in it (split start, then scan order), so
     first-in-file-order rules hold for CSV input too.
     """
@@ -101,10 +111,11 @@ def read_csv_table(
     missing = [f.name for f in schema.fields if f.name not in text.columns]
     if missing:
         raise ValueError(f"{path}: header lacks {missing}")
-    cols = [
-        (F.col(f.name) if isinstance(f.dataType, StringType) else parse_as(F.col(f.name), f.dataType)).alias(f.name)
-        for f in schema.fields
-    ]
+    cols = []
+    for f in schema.fields:
+        value = F.when(~F.col(f.name).isin(list(null_tokens)), F.col(f.name)) if null_tokens else F.col(f.name)
+        as_text = isinstance(f.dataType, StringType) or not parsed
+        cols.append((value if as_text else parse_as(value, f.dataType)).alias(f.name))
     if not positions:
         return text.select(*cols)
     return text.select(

@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 STORE_SETTING = "marketlens.store.dir"
@@ -47,6 +48,16 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     return df.sparkSession.read.parquet(path)
 
 
+def stored_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table stored at ``path``, or None when there is none yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def table_append(batch: DataFrame, path: str) -> DataFrame:
     """Append ``batch`` to the stored table at ``path``, matching columns by name.
 

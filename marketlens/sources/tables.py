@@ -9,6 +9,7 @@ rather than two scans and two shuffles.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,13 +67,17 @@ class Marketplace:
         deduplicated: bool = False,
         fmt: str = "parquet",
         trust_keys: bool = True,
+        null_tokens: Sequence[str] = (),
+        paths: Mapping[str, str] | None = None,
     ):
         """``fmt`` is ``parquet`` or ``csv`` (headed files, as exported by the source system).
         ``deduplicated`` says the folder already holds de-duplicated tables (as
         written by :meth:`materialize`), so repeats need not be removed again.
         ``trust_keys`` de-duplicates on each table's copies key (rows equal in
         it are copies); jobs that verify that guarantee pass False and compare
-        whole rows."""
+        whole rows.  ``null_tokens`` are texts that CSV files use for missing
+        values, and ``paths`` names the file or folder of tables that are not
+        at their usual place."""
         if fmt not in ("parquet", "csv"):
             raise ValueError(f"unsupported table format {fmt!r}")
         self.spark = spark
@@ -80,6 +85,8 @@ class Marketplace:
         self.deduplicated = deduplicated
         self.fmt = fmt
         self.trust_keys = trust_keys
+        self.null_tokens = tuple(null_tokens)
+        self.paths = dict(paths or {})
 
     def raw(self, name: str) -> DataFrame:
         """A table as stored in the folder, read with its known file schema."""
@@ -91,10 +98,22 @@ class Marketplace:
             return self._read(name, positions=True)
         return with_position(self._read(name))
 
-    def _read(self, name: str, positions: bool = False) -> DataFrame:
-        path = table_path(self.base_dir, name, self.fmt)
+    def raw_values(self, name: str) -> DataFrame:
+        """The raw table with positions and its values as the files hold them: text in CSV files.
+
+        Loading reads this form, so that values which do not parse can be reported.
+        """
+        if self.fmt == "csv":
+            return self._read(name, positions=True, parsed=False)
+        return self.raw_with_position(name)
+
+    def _read(self, name: str, positions: bool = False, parsed: bool = True) -> DataFrame:
+        path = self.paths.get(name) or table_path(self.base_dir, name, self.fmt)
         if self.fmt == "csv":
-            return read_csv_table(self.spark, path, raw_struct(SPECS[name]), positions=positions)
+            schema = raw_struct(SPECS[name])
+            return read_csv_table(
+                self.spark, path, schema, positions=positions, null_tokens=self.null_tokens, parsed=parsed
+            )
         if self.deduplicated:
             return self.spark.read.parquet(path)
         return self.spark.read.schema(raw_struct(SPECS[name])).parquet(path)
@@ -105,6 +124,16 @@ class Marketplace:
         key = SPECS[name].copies_key if self.trust_keys else ()
         return distinct_rows(self.raw(name), key)
 
+    def lookup(self, name: str, key: str, *attributes: str) -> DataFrame:
+        """``key`` and ``attributes`` of a table, one row per key, for joining to rows in which some key is hot.
+
+        Repeats are removed on all the columns, not the key alone.  The result
+        is then not partitioned by the key, the join has to shuffle both of
+        its sides, and adaptive execution can split a hot key among tasks.
+        """
+        columns = self.raw(name).select(key, *attributes)
+        return columns if self.deduplicated else columns.distinct()
+
     def materialize(self, folder: str) -> "Marketplace":
         """Write every de-duplicated table once under ``folder`` and read them from there.
 
