@@ -31,18 +31,17 @@ def texts_by_id(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
 
 
-def map_texts(
+def map_text_lists(
     rows: DataFrame,
-    make: Callable[[], Callable[[str | None], Iterable[Sequence]]],
+    make: Callable[[], Callable[[list[str | None]], list[Iterable[Sequence]]]],
     schema: str,
     chunk_rows: int = 512,
 ) -> DataFrame:
-    """Apply a text function to every row of an (id, text) frame inside the tasks.
+    """Apply a function to the texts of an (id, text) frame inside the tasks, ``chunk_rows`` texts at a time.
 
-    ``make`` is called once per task and returns a function from a text (or
-    None) to any number of output tuples, which follow the id in ``schema``.
-    Rows are emitted ``chunk_rows`` at a time, so memory does not grow with
-    the partition.
+    ``make`` is called once per task and returns a function that gives, for
+    each text (or None) of a list, any number of output tuples; they follow
+    the id in ``schema``.  Memory does not grow with the partition.
     """
     id_type = rows.schema["id"].dataType.simpleString()
     out_schema = f"id {id_type}, {schema}"
@@ -53,10 +52,11 @@ def map_texts(
         for batch in batches:
             for start in range(0, batch.num_rows, chunk_rows):
                 part = batch.slice(start, chunk_rows)
+                results = apply(part.column(1).to_pylist())
                 found = [
                     (key, *values)
-                    for key, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True)
-                    for values in apply(text)
+                    for key, result in zip(part.column(0).to_pylist(), results, strict=True)
+                    for values in result
                 ]
                 if found:
                     columns = [
@@ -65,3 +65,15 @@ def map_texts(
                     yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
 
     return rows.select("id", "text").mapInArrow(run, out_schema)
+
+
+def map_texts(
+    rows: DataFrame, make: Callable[[], Callable[[str | None], Iterable[Sequence]]], schema: str, chunk_rows: int = 512
+) -> DataFrame:
+    """As :func:`map_text_lists`, for a function of one text."""
+
+    def make_for_list() -> Callable:
+        apply = make()
+        return lambda texts: [apply(text) for text in texts]
+
+    return map_text_lists(rows, make_for_list, schema, chunk_rows)

@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 SHINGLE_WORDS = 5
-MAX_KEPT_WORDS = 1_000_000  # word hashes a worker keeps before it starts afresh
+MAX_KEPT_WORDS = 200_000  # word hashes a worker keeps before it starts afresh
 
 
 class WordHashes(dict):
