@@ -81,21 +81,19 @@ def approx_top_products_of(
     0.1% allowed).  The report cut-off at 0.75% keeps every product truly over
     1% and none truly under 0.5%.  The number of estimates examined follows
     from the cut-off: no more products than that can reach it.  A cut-off
-    within twice the error needs a larger sketch and is refused.  N, the number of lines, is a scalar
-    subquery over the same lines.
+    within twice the error needs a larger sketch and is refused.  The lines are
+    counted in the same aggregation as the sketch.
     """
     error = SKETCH_ERROR / items_tracked
     if report_share <= 2 * error:
         raise ValueError(f"report_share {report_share} needs items_tracked over {2 * SKETCH_ERROR / report_share:.0f}")
     candidates = min(items_tracked, math.ceil(1 / (report_share - error)))
-    n_lines = items.agg(F.count(F.lit(1))).scalar()
-    sketch = items.where(F.col("product_id").isNotNull()).agg(
-        F.expr(f"approx_top_k(product_id, {candidates}, {items_tracked})").alias("top")
-    )
+    top = f"approx_top_k(product_id, {candidates}, {items_tracked}) FILTER (WHERE product_id IS NOT NULL)"
+    sketch = items.agg(F.count(F.lit(1)).alias("n_lines"), F.expr(top).alias("top"))
     return (
-        sketch.select(F.explode("top").alias("t"))
+        sketch.select("n_lines", F.explode("top").alias("t"))
+        .where(F.col("t.count") > F.col("n_lines") * F.lit(report_share))
         .select(F.col("t.item").alias("product_id"), F.col("t.count").cast("bigint").alias("approx_lines"))
-        .where(F.col("approx_lines") > n_lines * F.lit(report_share))
         .orderBy(F.col("approx_lines").desc(), "product_id")
     )
 
@@ -104,12 +102,13 @@ def approx_top_products_of(
 
 def approx_distinct_buyers_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Marketplace(spark, base_dir)
-    return approx_distinct_buyers_by_month_of(m.orders, m.customers)
+    # Repeated rows cannot change a distinct count, so the tables are used as read.
+    return approx_distinct_buyers_by_month_of(m.raw("shop_orders"), m.raw("customers"))
 
 
 def approx_delivery_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Marketplace(spark, base_dir)
-    return approx_delivery_delay_quantiles_of(m.orders, m.customers)
+    return approx_delivery_delay_quantiles_of(m.delivered_orders, m.customers)
 
 
 def approx_top_products(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -102,27 +102,27 @@ def delay_score_correlation_of(orders: DataFrame, reviews: DataFrame) -> DataFra
 
 def delivery_vs_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Marketplace(spark, base_dir)
-    return delivery_vs_reviews_of(m.orders, m.reviews)
+    return delivery_vs_reviews_of(m.delivered_orders, m.reviews)
 
 
 def score_by_payment_type(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Marketplace(spark, base_dir)
-    return score_by_payment_type_of(m.orders, m.payments, m.reviews)
+    return score_by_payment_type_of(m.delivered_orders, m.payments, m.reviews)
 
 
 def score_by_order_size(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Marketplace(spark, base_dir)
-    return score_by_order_size_of(m.orders, m.items, m.reviews)
+    return score_by_order_size_of(m.delivered_orders, m.items, m.reviews)
 
 
 def score_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Marketplace(spark, base_dir)
-    return score_by_category_of(m.orders, m.items, category_lookup(m), m.translation, m.reviews)
+    return score_by_category_of(m.delivered_orders, m.items, category_lookup(m), m.translation, m.reviews)
 
 
 def delay_score_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Marketplace(spark, base_dir)
-    return delay_score_correlation_of(m.orders, m.reviews)
+    return delay_score_correlation_of(m.delivered_orders, m.reviews)
 
 
 def category_delivery_delay_of(
@@ -167,7 +167,7 @@ def review_response_time_of(reviews: DataFrame) -> DataFrame:
 
 def category_delivery_delay(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Marketplace(spark, base_dir)
-    return category_delivery_delay_of(m.orders, m.items, category_lookup(m), m.translation)
+    return category_delivery_delay_of(m.delivered_orders, m.items, category_lookup(m), m.translation)
 
 
 def review_response_time(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -100,7 +100,7 @@ def seller_customer_state_flow_of(
 
 
 def _performance(m: Marketplace) -> DataFrame:
-    metrics = state_metrics_of(m.orders, m.customers, m.items, m.reviews)
+    metrics = state_metrics_of(m.delivered_orders, m.customers, m.items, m.reviews)
     return state_performance_of(metrics, state_centroids_of(m.geolocation))
 
 
@@ -108,7 +108,7 @@ def _performance(m: Marketplace) -> DataFrame:
 
 def state_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Marketplace(spark, base_dir)
-    return state_metrics_of(m.orders, m.customers, m.items, m.reviews)
+    return state_metrics_of(m.delivered_orders, m.customers, m.items, m.reviews)
 
 
 def state_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -126,5 +126,5 @@ def state_map_points(spark: SparkSession, base_dir: str) -> DataFrame:
 def seller_customer_state_flow(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Marketplace(spark, base_dir)
     return seller_customer_state_flow_of(
-        m.items, m.lookup("sellers", "seller_id", "seller_state"), m.orders, m.customers
+        m.items, m.lookup("sellers", "seller_id", "seller_state"), m.delivered_orders, m.customers
     )

@@ -137,9 +137,9 @@ def category_revenue_share(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def category_rank_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Marketplace(spark, base_dir)
-    return category_rank_by_state_of(_lines(m), m.orders, m.customers)
+    return category_rank_by_state_of(_lines(m), m.delivered_orders, m.customers)
 
 
 def top_category_seller_late_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Marketplace(spark, base_dir)
-    return top_category_seller_late_rate_of(_lines(m), m.orders)
+    return top_category_seller_late_rate_of(_lines(m), m.delivered_orders)

@@ -110,22 +110,22 @@ def monthly_cohort_retention_of(orders: DataFrame, customers: DataFrame) -> Data
 
 def monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Marketplace(spark, base_dir)
-    return monthly_revenue_of(m.orders, m.items)
+    return monthly_revenue_of(m.delivered_orders, m.items)
 
 
 def revenue_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Marketplace(spark, base_dir)
-    return revenue_kpis_of(monthly_revenue_of(m.orders, m.items))
+    return revenue_kpis_of(monthly_revenue_of(m.delivered_orders, m.items))
 
 
 def monthly_payment_type_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Marketplace(spark, base_dir)
-    return monthly_payment_type_pivot_of(m.orders, m.payments)
+    return monthly_payment_type_pivot_of(m.delivered_orders, m.payments)
 
 
 def monthly_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Marketplace(spark, base_dir)
-    return monthly_cohort_retention_of(m.orders, m.customers)
+    return monthly_cohort_retention_of(m.delivered_orders, m.customers)
 
 
 
@@ -146,4 +146,4 @@ def payment_installment_profile_of(orders: DataFrame, payments: DataFrame) -> Da
 
 def payment_installment_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Marketplace(spark, base_dir)
-    return payment_installment_profile_of(m.orders, m.payments)
+    return payment_installment_profile_of(m.delivered_orders, m.payments)

@@ -77,14 +77,14 @@ def top_by(scorecard: DataFrame, metric: str, k: int = TOP_SELLER_COUNT) -> Data
 
 
 def _scorecard(m: Marketplace) -> DataFrame:
-    return seller_scorecard_of(seller_shipping_of(m.items, m.orders), seller_reviews_of(m.items, m.reviews))
+    return seller_scorecard_of(seller_shipping_of(m.items, m.delivered_orders), seller_reviews_of(m.items, m.reviews))
 
 
 # Jobs over a folder of tables.
 
 def seller_shipping(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Marketplace(spark, base_dir)
-    return seller_shipping_of(m.items, m.orders)
+    return seller_shipping_of(m.items, m.delivered_orders)
 
 
 def seller_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -135,4 +135,4 @@ def seller_monthly_growth_of(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 def seller_monthly_growth(spark: SparkSession, base_dir: str) -> DataFrame:
     m = Marketplace(spark, base_dir)
-    return seller_monthly_growth_of(m.items, m.orders)
+    return seller_monthly_growth_of(m.items, m.delivered_orders)

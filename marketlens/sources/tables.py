@@ -12,9 +12,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.expressions import is_delivered
 from marketlens.operators.categories import patch_categories
 from marketlens.operators.dedupe import (
     FILE_COL,
@@ -118,11 +119,12 @@ class Marketplace:
             return self.spark.read.parquet(path)
         return self.spark.read.schema(raw_struct(SPECS[name])).parquet(path)
 
-    def _clean(self, name: str) -> DataFrame:
+    def _clean(self, name: str, rows: Column | None = None) -> DataFrame:
+        table = self.raw(name) if rows is None else self.raw(name).where(rows)
         if self.deduplicated:
-            return self.raw(name)
+            return table
         key = SPECS[name].copies_key if self.trust_keys else ()
-        return distinct_rows(self.raw(name), key)
+        return distinct_rows(table, key)
 
     def lookup(self, name: str, key: str, *attributes: str) -> DataFrame:
         """``key`` and ``attributes`` of a table, one row per key, for joining to rows in which some key is hot.
@@ -178,6 +180,11 @@ class Marketplace:
     def orders(self) -> DataFrame:
         return self._clean("shop_orders")
 
+    @cached_property
+    def delivered_orders(self) -> DataFrame:
+        """Delivered orders.  Copies are alike, so the filter comes first and reaches the scan."""
+        return self._clean("shop_orders", is_delivered())
+
     @cached_property
     def items(self) -> DataFrame:
         return self._clean("order_items")

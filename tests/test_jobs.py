@@ -136,11 +136,15 @@ def test_streamed_reviews_keep_the_first_row_per_id(spark, scratch):
         return tuple(d.get(f.name) for f in schema.fields)
 
     src, target, ckpt = f"{scratch}/src", f"{scratch}/target", f"{scratch}/ckpt"
-    _arrive(spark, [[rv("r1", "o1", 5), rv("r1", "o7", 1)], [rv("r2", "o2", 3)]], schema, src)
-    ingest_first_row_per_key(spark, src, schema, ["review_id"], target, ckpt, 1)
-    _arrive(spark, [[rv("r1", "o9", 2), rv("r3", "o3", 4)]], schema, src)
-    stored = ingest_first_row_per_key(spark, src, schema, ["review_id"], target, ckpt, 1)
-    assert sorted((r.review_id, r.order_id) for r in stored.collect()) == [("r1", "o1"), ("r2", "o2"), ("r3", "o3")]
+    # Folder "b" arrives before "a": the order of paths decides, not that of arrival.
+    _arrive(spark, [[rv("r1", "o1", 5), rv("r1", "o7", 1), rv("r2", "o2", 3)]], schema, f"{src}/b")
+    stored = ingest_first_row_per_key(spark, f"{src}/*", schema, ["review_id"], target, ckpt, 1)
+    assert sorted((r.review_id, r.order_id) for r in stored.collect()) == [("r1", "o1"), ("r2", "o2")]
+    _arrive(spark, [[rv("r1", "o9", 2), rv("r3", "o3", 4)]], schema, f"{src}/a")
+    _arrive(spark, [[rv("r2", "o8", 2)]], schema, f"{src}/c")
+    stored = ingest_first_row_per_key(spark, f"{src}/*", schema, ["review_id"], target, ckpt, 1)
+    assert sorted((r.review_id, r.order_id) for r in stored.collect()) == [("r1", "o9"), ("r2", "o2"), ("r3", "o3")]
+    assert stored.columns == schema.names
 
 
 def test_streamed_status_counts_count_distinct_rows(spark, scratch):
