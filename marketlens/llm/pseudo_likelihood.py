@@ -5,8 +5,9 @@ words before and two after it and predicts its class; within the class the
 word has its share of all occurrences in the corpus.  The logarithms of these
 conditional probabilities, summed over a text, are its score.
 
-* Word counts cover every document.  The most frequent words are told apart;
-  all others share one class and one probability, which needs only two totals.
+* Word counts cover every document, and every word has its own share.  Tasks
+  hold those of the most frequent words.  All others form one class; their
+  shares come from the stored counts by a join, however many words there are.
 * The network is trained on every document.  Each task follows the gradient
   over its own documents from common weights; the weights are then averaged
   in proportion to the words each task read, and the next round starts there.
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.rows import map_texts, read_table, stage, texts_by_id
 from marketlens.llm.shingles import split_words
 
-KNOWN_WORDS = 50_000  # words with a probability of their own
+KNOWN_WORDS = 50_000  # words whose shares every task holds
 CLASSES = 128  # the last one holds all other words
 EDGE = CLASSES  # stands before the first and after the last word
 SIDES = (-2, -1, 1, 2)
@@ -38,11 +39,12 @@ COUNTER_WORDS = 500_000  # distinct words a task counts before it hands them on
 
 @dataclass
 class Vocabulary:
-    """Class and log share within the class of every known word, and of any other word."""
+    """Class and log share within the class of every known word."""
 
     classes: dict[bytes, int]
-    log_shares: np.ndarray  # by rank; the last entry is that of any other word
+    log_shares: np.ndarray  # by rank
     ranks: dict[bytes, int]
+    others: int  # occurrences of all other words
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -65,15 +67,15 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
     """The known words, the frequent ones in classes of their own and the rest in classes of like frequency."""
     known = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect()
     n = np.array([row.n for row in known], np.float64)
-    words, occurrences = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    occurrences = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     single = min(len(known), CLASSES // 2)
     rest = np.cumsum(n[single:]) / max(1.0, n[single:].sum())
     classes = np.concatenate([np.arange(single), single + np.minimum((rest * (CLASSES - 1 - single)).astype(int), CLASSES - 2 - single)])
     within = np.bincount(classes, n, minlength=CLASSES)
-    other = max(1, words - len(known))
-    log_shares = np.append(np.log(n / within[classes]), -np.log(other))
+    log_shares = np.log(n / within[classes])
     names = [bytes(row.word) for row in known]
-    return Vocabulary(dict(zip(names, classes.tolist(), strict=True)), log_shares, {w: k for k, w in enumerate(names)})
+    others = occurrences - sum(row.n for row in known)
+    return Vocabulary(dict(zip(names, classes.tolist(), strict=True)), log_shares, {w: k for k, w in enumerate(names)}, others)
 
 
 class WindowNetwork:
@@ -182,30 +184,45 @@ def pseudo_log_likelihood(docs: DataFrame, id_col: str = "doc_id", text_col: str
     ``per_word`` (its mean, null without words).
     """
     texts = texts_by_id(docs, id_col, text_col)
-    vocabulary = build_vocabulary(stage(word_counts(texts), "word_counts"))
+    counts = stage(word_counts(texts), "word_counts")
+    vocabulary = build_vocabulary(counts)
     weights = train_network(texts, vocabulary)
 
     def make():
         network = WindowNetwork(weights)
-        ranks, last = vocabulary.ranks, len(vocabulary.log_shares) - 1
+        ranks = vocabulary.ranks
 
         def score(text: str | None) -> list[tuple]:
             words = split_words(text)
             if not words:
-                return [(0, 0.0, None)]
+                return [(0, 0.0, [])]
             classes = framed(words, vocabulary)
             around, wanted = neighbours(classes), classes[2:-2]
-            total = float(vocabulary.log_shares[[ranks.get(word, last) for word in words]].sum())
+            total = float(vocabulary.log_shares[[ranks[word] for word in words if word in ranks]].sum())
+            others = Counter(word for word in words if word not in ranks)
             for start in range(0, len(words), BATCH):
                 _, chances = network.forward(around[:, start : start + BATCH])
                 part = wanted[start : start + BATCH]
                 total += float(np.log(chances[np.arange(len(part)), part] + 1e-12).sum())
-            return [(len(words), total, total / len(words))]
+            return [(len(words), total, [{"word": word, "n": n} for word, n in others.items()])]
 
         return score
 
-    scored = map_texts(texts, make, "n_words long, log_likelihood double, per_word double")
-    return scored.withColumnRenamed("id", id_col)
+    # Ids may be missing or repeated, so the rows are told apart by a number of their own.
+    numbered = texts.select(F.struct("id", F.monotonically_increasing_id().alias("row")).alias("id"), "text")
+    scored = map_texts(numbered, make, "n_words long, log_likelihood double, others array<struct<word: binary, n: long>>")
+    scored = stage(scored.select("id.id", "id.row", "n_words", "log_likelihood", "others"), "scores_of_known_words")
+    # No word is hot here: each is rarer than all the known ones.
+    others = scored.select("row", F.inline("others")).join(counts.withColumnRenamed("n", "in_all"), "word")
+    log_share = F.log(F.col("in_all") / F.lit(max(1, vocabulary.others)))
+    others = others.groupBy("row").agg(F.sum(F.col("n") * log_share).alias("of_others"))
+    total = F.col("log_likelihood") + F.coalesce("of_others", F.lit(0.0))
+    return scored.join(others, "row", "left").select(
+        F.col("id").alias(id_col),
+        "n_words",
+        total.alias("log_likelihood"),
+        F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("per_word"),
+    )
 
 
 def document_log_likelihood(spark: SparkSession, folder: str) -> DataFrame:

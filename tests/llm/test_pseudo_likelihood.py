@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 
+from marketlens.llm import pseudo_likelihood
 from marketlens.llm.pseudo_likelihood import CLASSES, WindowNetwork, build_vocabulary, pseudo_log_likelihood, word_counts
 from tests.llm.samples import ODD_TEXTS, prose
 
@@ -47,3 +48,12 @@ def test_ordered_text_scores_above_the_same_words_shuffled(spark):
     assert min(got[k].per_word for k in range(60)) > max(got[k].per_word for k in range(60, 63))
     assert (got[63].n_words, got[63].log_likelihood, got[63].per_word) == (0, 0.0, None)
     assert pseudo_log_likelihood(docs.limit(0)).collect() == []
+
+
+def test_words_beyond_the_known_ones_keep_their_own_share(spark, monkeypatch):
+    monkeypatch.setattr(pseudo_likelihood, "KNOWN_WORDS", 2)
+    texts = ["the and " * 30, *["the nine and"] * 9, "the once and", "the once and".replace("once", "single")]
+    docs = spark.createDataFrame([(None if k == 3 else 7, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    got = sorted(r.log_likelihood for r in pseudo_log_likelihood(docs).collect() if r.n_words == 3)
+    assert len(got) == 11
+    assert np.allclose(got[:2], got[0]) and np.allclose(got[2:], got[0] + np.log(9))
