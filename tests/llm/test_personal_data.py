@@ -61,6 +61,23 @@ def test_added_kinds():
     ]
 
 
+def test_account_values_are_found_whole():
+    """Every value is made up or a published sample number."""
+    find = span_finder()
+    for text, value in [
+        ("IBAN: DE89 3704 0044 0532 0130 00 is mine", "DE89 3704 0044 0532 0130 00"),
+        ("pay to GB82WEST12345698765432, please", "GB82WEST12345698765432"),
+        ("İ account number: 12345678.", "12345678"),
+        ("Account No: 1234 5678 90", "1234 5678 90"),
+        ("apiKey=abcd1234efgh", "abcd1234efgh"),
+        ('password: "p@ss, w0rd! (x)" end', "p@ss, w0rd! (x)"),
+        ("PassWord = s3cr!t&more#x, then", "s3cr!t&more#x"),
+    ]:
+        assert [text[s:e] for k, s, e in find(text) if k == "account"] == [value], text
+    for text in ["see DE88 3704 0044 0532 0130 00", "GB82WEST1234569876543", "tokens are fine", "token: something"]:
+        assert [k for k, _, _ in find(text) if k == "account"] == [], text
+
+
 def test_odd_rows_keep_one_result_each(spark):
     docs = spark.createDataFrame([(k % 4, t, "s") for k, t in enumerate(ODD_TEXTS)], "doc_id long, text string, spans string")
     assert find_personal_data(docs).count() == len(ODD_TEXTS)
