@@ -5,8 +5,8 @@ cut where its piece of text ends.  A tree of all these suffixes holds each
 phrase of up to five words as a node, and the suffixes below a node are the
 phrase's occurrences.  The tree is never built as a whole:
 
-1. Words are counted.  A phrase can't be more frequent than its rarest word, so
-   suffixes are cut at words below the threshold as well.
+1. Words are counted, then pairs of frequent words.  A phrase can't be more frequent
+   than its rarest pair, so suffixes are cut at pairs below the threshold as well.
 2. Suffixes are partitioned by their first words.  A prefix is made longer until
    it holds a word that is rare enough for all its suffixes to fit the memory of
    one task; prefixes are then dealt to groups of about that size.
@@ -38,13 +38,14 @@ LEAST = 100  # occurrences of a phrase worth reporting
 TOP = 2000  # phrases reported per language
 GROUP_SUFFIXES = 1_000_000  # suffixes, of 48 bytes each, that a task sorts at a time
 HELD_SUFFIXES = 500_000  # suffixes a task gathers before it hands them on
+HELD_PAIRS = 4_000_000  # likewise pairs, of eight bytes each
 COUNTER_WORDS = 500_000  # distinct words a task counts before it hands them on
 CHUNK_TEXTS = 256
 NO_LANGUAGE = "und"
 
 BREAK = b"\xff"  # stands in no UTF-8 text
 BREAKS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", BREAK * 10)
-CELL_BITS = 20  # the table of frequent words has that many bits of cells, with 64 words each
+CELL_BITS = 20  # tables of frequent words and pairs have that many bits of cells, with 64 hashes each
 
 
 def split_pieces(texts: list[str | None]) -> list[bytes]:
@@ -89,9 +90,9 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 
 def frequent_bits(frequent: DataFrame) -> np.ndarray:
-    """A table of eight megabytes, whatever the vocabulary, with a bit set for the hash of every frequent word.
+    """A table of eight megabytes, however many there are, with a bit set for every hash in ``id``.
 
-    A rarer word may share a bit; its phrases are then counted in vain.
+    A rarer word or pair may share a bit; its phrases are then counted in vain.
     """
     place = F.shiftrightunsigned("id", 64 - CELL_BITS - 6)
     bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(id, {64 - CELL_BITS - 6}) & 63 as int))")
@@ -118,23 +119,77 @@ def prefix_lengths(suffixes: np.ndarray, hot: np.ndarray) -> np.ndarray:
     return lengths
 
 
-def suffixes_of(tokens: list[bytes], bits: np.ndarray) -> np.ndarray:
-    """Suffixes of two frequent words or more, a row each, with zeros after the last word."""
-    hashes = np.zeros(len(tokens) + MAX_WORDS, np.uint64)
-    hashes[: len(tokens)] = np.fromiter(map(word_hashes.__getitem__, tokens), np.uint64, len(tokens))
+def has_bit(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     place = hashes >> np.uint64(64 - CELL_BITS - 6)
-    known = (bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1)
-    known[hashes == np.uint64(word_hashes[BREAK])] = 0
-    known[len(tokens) :] = 0
-    hashes *= known
-    begins = np.flatnonzero((hashes[:-1] != 0) & (hashes[1:] != 0))
-    rows = np.stack([hashes[np.minimum(begins + k, len(hashes) - 1)] for k in range(MAX_WORDS)], axis=1)
+    return (bits[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+
+
+def frequent_hashes(tokens: list[bytes], words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each token, and for each token but the last whether it and the next are frequent words."""
+    hashes = np.fromiter(map(word_hashes.__getitem__, tokens), np.uint64, len(tokens))
+    known = has_bit(words, hashes) & (hashes != np.uint64(word_hashes[BREAK]))
+    return hashes, known[:-1] & known[1:]
+
+
+def frequent_pairs(texts: DataFrame, words: np.ndarray, groups: int, least: int) -> DataFrame:
+    """Hashes (``id``) of all pairs of words with ``least`` occurrences in a language, and of few others.
+
+    Within a group 32 bits of a pair's hash tell it from others: pairs that agree in them are counted as one.
+    """
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: defaultdict[str, list[np.ndarray]] = defaultdict(list)
+
+        def packed() -> Iterator[pa.RecordBatch]:
+            for lang, keys in held.items():
+                pairs, counts = np.unique(np.concatenate(keys), return_counts=True)
+                parts = (pairs % np.uint64(groups)).astype(np.int64)
+                order = np.argsort(parts, kind="stable")
+                names, starts = np.unique(parts[order], return_index=True)
+                both = np.stack([pairs >> np.uint64(32), counts.astype(np.uint64)]).astype(np.uint32)[:, order]
+                blobs = [part.tobytes() for part in np.split(both, starts[1:], axis=1)] if len(names) else []
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(names), pa.string()), pa.array(names), pa.array(blobs, pa.binary())], ["lang", "part", "pairs"]
+                )
+            held.clear()
+
+        size = 0
+        for batch in batches:
+            for lang, tokens in by_language(batch):
+                hashes, known = frequent_hashes(tokens, words)
+                held[lang].append(combined(np.column_stack([hashes[:-1], hashes[1:]])[known]))
+                size += len(held[lang][-1])
+                if size >= HELD_PAIRS:
+                    yield from packed()
+                    size = 0
+        yield from packed()
+
+    def total(group: pa.Table) -> pa.Table:
+        both = np.concatenate([np.frombuffer(b.as_py(), np.uint32).reshape(2, -1) for b in group["pairs"]], axis=1)
+        pairs, at = np.unique(both[0], return_inverse=True)
+        frequent = pairs[np.bincount(at, both[1]) >= least]
+        return pa.table({"id": (frequent.astype(np.uint64) << np.uint64(32)).view(np.int64)})
+
+    parts = texts.mapInArrow(gather, "lang string, part long, pairs binary")
+    return parts.groupBy("lang", "part").applyInArrow(total, "id long")
+
+
+def suffixes_of(tokens: list[bytes], words: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Suffixes that begin with a frequent pair, a row each, with zeros from the first pair that isn't."""
+    hashes, known = frequent_hashes(tokens, words)
+    known[known] = has_bit(pairs, combined(np.column_stack([hashes[:-1], hashes[1:]])[known]))
+    begins = np.flatnonzero(known)
+    rows = np.zeros((len(begins), MAX_WORDS), np.uint64)
+    rows[:, 0], rows[:, 1] = hashes[begins], hashes[begins + 1]
+    on = np.arange(len(begins))
     for k in range(2, MAX_WORDS):
-        rows[rows[:, k - 1] == 0, k] = 0
+        on = on[begins[on] + k < len(hashes)]
+        on = on[known[begins[on] + k - 1]]
+        rows[on, k] = hashes[begins[on] + k]
     return rows
 
 
-def grouped_suffixes(texts: DataFrame, bits: np.ndarray, hot: np.ndarray, groups: int) -> DataFrame:
+def grouped_suffixes(texts: DataFrame, words: np.ndarray, pairs: np.ndarray, hot: np.ndarray, groups: int) -> DataFrame:
     """Packed suffixes with their counts, by language and ``part``; equal ones of a task are counted together."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +217,7 @@ def grouped_suffixes(texts: DataFrame, bits: np.ndarray, hot: np.ndarray, groups
         size = 0
         for batch in batches:
             for lang, tokens in by_language(batch):
-                held[lang].append(suffixes_of(tokens, bits))
+                held[lang].append(suffixes_of(tokens, words, pairs))
                 size += len(held[lang][-1])
                 if size >= HELD_SUFFIXES:
                     yield from packed()
@@ -272,8 +327,10 @@ def collocations(
     # Each of these words stands for group_suffixes occurrences, so a terabyte of text gives at most some 100,000.
     hot = frequent.filter(F.col("n") > group_suffixes).select("id").distinct().toArrow()["id"].to_numpy().view(np.uint64)
     groups = -(-occurrences // group_suffixes) + 1
-    packed = grouped_suffixes(texts, frequent_bits(frequent), np.sort(hot), groups)
-    phrases = stage(phrase_counts(packed, np.sort(hot), least), "phrases")
+    words = frequent_bits(frequent)
+    pairs = frequent_bits(frequent_pairs(texts, words, groups, least))
+    packed = grouped_suffixes(texts, words, pairs, hot, groups)
+    phrases = stage(phrase_counts(packed, hot, least), "phrases")
 
     word_path = F.unhex(F.lpad(F.hex("id"), 16, "0"))
     parts = phrases.unionByName(frequent.select("lang", word_path.alias("path"), F.col("n").alias("a")))
@@ -282,9 +339,9 @@ def collocations(
     found = stage(found.withColumn("place", F.rank().over(by_score)).filter(F.col("place") <= top), "phrases_by_score")
 
     ids = F.transform(F.sequence(F.lit(0), n_words() - 1), lambda k: F.substr("path", 8 * k + 1, F.lit(8)))
-    words = found.select("lang", "path", F.posexplode(ids).alias("at", "word_path"))
-    words = words.join(frequent.select("lang", word_path.alias("word_path"), F.col("word").cast("string").alias("word")), ["lang", "word_path"])
-    named = words.groupBy("lang", "path").agg(F.sort_array(F.collect_list(F.struct("at", "word"))).alias("words"))
+    spelled = found.select("lang", "path", F.posexplode(ids).alias("at", "word_path"))
+    spelled = spelled.join(frequent.select("lang", word_path.alias("word_path"), F.col("word").cast("string").alias("word")), ["lang", "word_path"])
+    named = spelled.groupBy("lang", "path").agg(F.sort_array(F.collect_list(F.struct("at", "word"))).alias("words"))
     named = named.select("lang", "path", F.array_join("words.word", " ").alias("phrase"))
     in_order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = found.join(named, ["lang", "path"]).withColumn("rank", F.row_number().over(in_order).cast("long"))
