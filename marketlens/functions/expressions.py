@@ -38,6 +38,14 @@ def whole_days(later: Column | str, earlier: Column | str) -> Column:
     return F.extract(F.lit("DAY"), col_of(later) - col_of(earlier))
 
 
+def fractional_days(later: Column | str, earlier: Column | str) -> Column:
+    """Days of 24 hours from ``earlier`` to ``later``, with fractions, as a double; null when either side is null."""
+    between = col_of(later) - col_of(earlier)
+    hours = F.extract(F.lit("DAY"), between) * 24 + F.extract(F.lit("HOUR"), between)
+    seconds = (hours * 60 + F.extract(F.lit("MINUTE"), between)) * 60 + F.extract(F.lit("SECOND"), between)
+    return seconds.cast("double") / 86_400
+
+
 def month_start(ts: Column | str) -> Column:
     """First instant of the calendar month, kept as ``timestamp_ntz``.
 

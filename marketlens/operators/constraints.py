@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegerType, StringType, TimestampNTZType
 
@@ -144,11 +144,19 @@ def check_violations(spec: TableSpec, df: DataFrame) -> DataFrame:
 def parse_as(source, dtype):
     """``source`` cast to ``dtype``; null when it does not fit."""
     if isinstance(dtype, IntegerType):
-        # Text such as "40.0" is a whole number: go through a wide decimal first.
-        return F.coalesce(source.try_cast("int"), source.try_cast("decimal(38,10)").try_cast("int"))
+        # "40.0" is a whole number and "40.7" is none; a plain cast would cut the fraction off.
+        number = source.try_cast("decimal(38,10)")
+        return F.when(number == F.floor(number), number.try_cast("int"))
     return source.try_cast(dtype.simpleString())
 
 
+def _fraction(number, dtype):
+    """True for a number in range that a whole-number column cannot hold."""
+    if not isinstance(dtype, IntegerType):
+        return F.lit(False)
+    return (F.abs(number) < 2**31) & (number != F.floor(number))
+
+
 def _problem(column: str, rule, value):
     return F.struct(
         F.lit(column).alias("column_name"), rule.alias("rule"), value.cast("string").alias("bad_value")
@@ -167,6 +175,29 @@ def conform(spec: TableSpec, df: DataFrame, by_row: bool = False) -> tuple[DataF
     the table: each row contributes an array of its problems, which is
     exploded and aggregated.
     """
+    typed_cols, problems = typed_columns(spec, df)
+    typed_df = df.select(*typed_cols)
+    if not problems:
+        violations = df.sparkSession.createDataFrame(
+            [],
+            "table_name string, column_name string, rule string, bad_value string, "
+            + ("row_key string" if by_row else "rows bigint"),
+        )
+        return typed_df, violations
+    row_key = key_text(*spec.primary_key) if spec.primary_key else F.lit(None).cast("string")
+    found = df.select(row_key.alias("row_key"), F.explode(F.filter(F.array(*problems), lambda p: p.isNotNull())).alias("p"))
+    if by_row:
+        return typed_df, found.select(F.lit(spec.name).alias("table_name"), "p.column_name", "p.rule", "p.bad_value", "row_key")
+    violations = (
+        found.groupBy("p.column_name", "p.rule", "p.bad_value")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(spec.name).alias("table_name"), "column_name", "rule", "bad_value", "rows")
+    )
+    return typed_df, violations
+
+
+def typed_columns(spec: TableSpec, df: DataFrame) -> tuple[list, list]:
+    """The columns of ``df`` in their declared types, and for each that may not fit a struct that says so, or null."""
     typed_cols = []
     problems = []
     for c in spec.columns:
@@ -186,31 +217,28 @@ def conform(spec: TableSpec, df: DataFrame, by_row: bool = False) -> tuple[DataF
                 elif isinstance(source_type, StringType):
                     # Text that reads as a number but does not fit is an overflow.
                     number = src.try_cast("double")
-                    rule = F.when(number.isNotNull() & ~F.isnan(number), F.lit("overflow")).otherwise(
+                    rule = F.when(number.isNotNull() & ~F.isnan(number) & ~_fraction(number, c.dtype), F.lit("overflow")).otherwise(
                         F.lit("unparsable")
                     )
                 elif isinstance(source_type, (DoubleType, FloatType)):
-                    rule = F.when(F.isnan(src), F.lit("unparsable")).otherwise(F.lit("overflow"))
+                    rule = F.when(F.isnan(src) | _fraction(src, c.dtype), F.lit("unparsable")).otherwise(F.lit("overflow"))
                 else:
                     rule = F.lit("overflow")
                 problems.append(F.when(src.isNotNull() & typed.isNull(), _problem(c.name, rule, src)))
         typed_cols.append(typed.alias(c.name))
-    typed_df = df.select(*typed_cols)
-    if not problems:
-        violations = df.sparkSession.createDataFrame(
-            [],
-            "table_name string, column_name string, rule string, bad_value string, "
-            + ("row_key string" if by_row else "rows bigint"),
-        )
-        return typed_df, violations
-    row_key = key_text(*spec.primary_key) if spec.primary_key else F.lit(None).cast("string")
-    found = df.select(row_key.alias("row_key"), F.explode(F.filter(F.array(*problems), lambda p: p.isNotNull())).alias("p"))
-    if by_row:
-        return typed_df, found.select(F.lit(spec.name).alias("table_name"), "p.column_name", "p.rule", "p.bad_value", "row_key")
-    violations = (
-        found.groupBy("p.column_name", "p.rule", "p.bad_value")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(spec.name).alias("table_name"), "column_name", "rule", "bad_value", "rows")
-    )
-    return typed_df, violations
+    return typed_cols, problems
+
 
+def broken_rules(spec: TableSpec, df: DataFrame) -> Column:
+    """The rules about its own values that a row of ``df`` breaks, as an array of names such as ``not_null:order_status``.
+
+    References and repeated keys need other rows and are not looked at here.
+    """
+    _, problems = typed_columns(spec, df)
+    rules = [F.when(p.isNotNull(), F.concat_ws(":", p["rule"], p["column_name"])) for p in problems]
+    rules += [F.when(F.col(c).isNull(), f"not_null:{c}") for c in spec.required]
+    for check in spec.checks:
+        too_low = F.lit(False) if check.low is None else F.col(check.column) < check.low
+        too_high = F.lit(False) if check.high is None else F.col(check.column) > check.high
+        rules.append(F.when(too_low | too_high, check.rule))
+    return F.array_compact(F.array(*rules)).cast("array<string>")

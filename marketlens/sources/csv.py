@@ -1,9 +1,8 @@
 """Reading headed comma-separated files with a declared schema.
 
-Columns are matched by header name, not position, so a file whose columns come
-in another order reads correctly.  Within one folder all files must have the
-same column order; one that differs stops the read with an error.  Quoted fields may hold commas, doubled
-quotes and CR/LF line breaks; backslashes are ordinary characters.  Parsing
+Columns are matched by header name, not position, in every file: files of one
+table may have their columns in different orders.  Quoted fields may hold
+commas, doubled quotes and CR/LF line breaks; backslashes are ordinary characters.  Parsing
 multi-line records makes each file one unsplittable scan task, so large
 inputs should arrive as many files, which Spark then reads in parallel.
 """
@@ -11,6 +10,9 @@ inputs should arrive as many files, which Spark then reads in parallel.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,9 +49,24 @@ PANDAS_NULL_TOKENS = (
 )
 
 
-def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Every column of a headed CSV file as text, named by the header."""
-    df = (
+HEADERS_AT_ONCE = 16
+PLACE_COLS = ("_source_file", "_source_row")
+
+
+def with_place(df: DataFrame) -> DataFrame:
+    """``df``, read directly from files, with each row's file and its place there: split start, then scan order."""
+    row = F.struct(F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("n"))
+    return df.select("*", F.col("_metadata.file_path").alias(PLACE_COLS[0]), row.alias(PLACE_COLS[1]))
+
+
+def read_csv_text(spark: SparkSession, path: str | Sequence[str], multiline: bool = True) -> DataFrame:
+    """Every column of headed CSV files as text, named by the header, and each row's place.
+
+    ``path`` is a file or folder, or several.  Files are read together with those
+    that have the same header, and the groups are joined by column name, so
+    there are as many scans as different headers.
+    """
+    reader = (
         spark.read.option("header", True)
         .option("multiLine", multiline)
         .option("quote", '"')
@@ -58,11 +75,25 @@ def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> Dat
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
-        # A file whose columns come in another order than the first one's stops the read.
+        # A file whose header is not the expected one stops the read.
         .option("enforceSchema", False)
-        .csv(path)
     )
-    return df.toDF(*[c.lstrip(_BOM) for c in df.columns])
+
+    def header(file: str) -> tuple[str, ...]:
+        return tuple(reader.csv(file).columns)
+
+    paths = path if isinstance(path, str) else list(path)
+    files = sorted(map(unquote, spark.read.text(paths).inputFiles()))
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        headers = list(pool.map(header, files))
+    alike: dict[tuple[str, ...], list[str]] = {}
+    for file, columns in zip(files, headers, strict=True):
+        if columns:  # Spark leaves empty files where a partition had no rows
+            alike.setdefault(columns, []).append(file)
+    if not alike:
+        return with_place(reader.csv(paths))
+    groups = [with_place(reader.csv(group)).toDF(*[c.lstrip(_BOM) for c in columns], *PLACE_COLS) for columns, group in alike.items()]
+    return reduce(DataFrame.unionByName, groups)
 
 
 def csv_scan(
@@ -92,7 +123,7 @@ def csv_scan(
 
 def read_csv_table(
     spark: SparkSession,
-    path: str,
+    path: str | Sequence[str],
     schema: StructType,
     multiline: bool = True,
     positions: bool = False,
@@ -103,7 +134,8 @@ def read_csv_table(
 
     Texts in ``null_tokens`` are null.  Text that does not parse as its
     column's type becomes null too, unless ``parsed`` is False: then every
-    value stays text, for a caller that checks it.  With ``positions`` each row also
+    value stays text, for a caller that checks it, but equal numbers and times
+    are spelled alike (``-46.50`` as ``-46.5``), so that repeats can be told.  With ``positions`` each row also
     carries its file and its place in it (split start, then scan order), so
     first-in-file-order rules hold for CSV input too.
     """
@@ -114,12 +146,10 @@ def read_csv_table(
     cols = []
     for f in schema.fields:
         value = F.when(~F.col(f.name).isin(list(null_tokens)), F.col(f.name)) if null_tokens else F.col(f.name)
-        as_text = isinstance(f.dataType, StringType) or not parsed
-        cols.append((value if as_text else parse_as(value, f.dataType)).alias(f.name))
+        if not isinstance(f.dataType, StringType):
+            typed = parse_as(value, f.dataType)
+            value = typed if parsed else F.coalesce(typed.cast("string"), value)
+        cols.append(value.alias(f.name))
     if not positions:
         return text.select(*cols)
-    return text.select(
-        *cols,
-        F.col("_metadata.file_path").alias("_source_file"),
-        F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("_source_row"),
-    )
+    return text.select(*cols, *PLACE_COLS)

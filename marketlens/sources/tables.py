@@ -115,8 +115,6 @@ class Marketplace:
             return read_csv_table(
                 self.spark, path, schema, positions=positions, null_tokens=self.null_tokens, parsed=parsed
             )
-        if self.deduplicated:
-            return self.spark.read.parquet(path)
         return self.spark.read.schema(raw_struct(SPECS[name])).parquet(path)
 
     def _clean(self, name: str, rows: Column | None = None) -> DataFrame:
