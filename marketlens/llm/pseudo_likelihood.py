@@ -16,7 +16,7 @@ conditional probabilities, summed over a text, are its score.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.rows import map_texts, read_table, stage, texts_by_id
 from marketlens.llm.shingles import split_words
 
-KNOWN_WORDS = 50_000  # words whose shares every task holds
+KNOWN_WORDS = 50_000  # words at most whose shares every task holds
 CLASSES = 128  # the last one holds all other words
 EDGE = CLASSES  # stands before the first and after the last word
 SIDES = (-2, -1, 1, 2)
@@ -41,8 +41,8 @@ COUNTER_WORDS = 500_000  # distinct words a task counts before it hands them on
 class Vocabulary:
     """Class and log share within the class of every known word."""
 
-    classes: dict[bytes, int]
-    log_shares: np.ndarray  # by rank
+    classes: np.ndarray  # by rank, the class of all other words last
+    log_shares: np.ndarray  # by rank, 0 for the others
     ranks: dict[bytes, int]
     others: int  # occurrences of all other words
 
@@ -65,7 +65,12 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
     """The known words, the frequent ones in classes of their own and the rest in classes of like frequency."""
-    known = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect()
+    # Words by the size of their count tell where to cut, so only the known ones leave the cluster.
+    level = F.floor(F.log("n") * 64)
+    levels = sorted(((row.level, row["count"]) for row in counts.groupBy(level.alias("level")).count().collect()), reverse=True)
+    fitting = [name for (name, _), so_far in zip(levels, np.cumsum([n for _, n in levels]), strict=True) if so_far <= KNOWN_WORDS]
+    known = counts.filter(level >= min(fitting, default=np.iinfo(np.int64).max)).collect()
+    known.sort(key=lambda row: (-row.n, row.word))
     n = np.array([row.n for row in known], np.float64)
     occurrences = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     single = min(len(known), CLASSES // 2)
@@ -75,7 +80,9 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
     log_shares = np.log(n / within[classes])
     names = [bytes(row.word) for row in known]
     others = occurrences - sum(row.n for row in known)
-    return Vocabulary(dict(zip(names, classes.tolist(), strict=True)), log_shares, {w: k for k, w in enumerate(names)}, others)
+    return Vocabulary(
+        np.append(classes, CLASSES - 1).astype(np.int64), np.append(log_shares, 0.0), {w: k for k, w in enumerate(names)}, others
+    )
 
 
 class WindowNetwork:
@@ -99,6 +106,14 @@ class WindowNetwork:
         np.exp(odds, out=odds)
         return hidden, odds / odds.sum(axis=1, keepdims=True)
 
+    def log_chances(self, around: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """Logarithm of the probability of each wanted class."""
+        hidden = np.tanh(sum(self.embeddings[k][around[k]] for k in range(len(SIDES))))
+        odds = hidden @ self.output + self.bias
+        odds -= odds.max(axis=1, keepdims=True)
+        own = odds[np.arange(len(wanted)), wanted]
+        return own - np.log(np.exp(odds, out=odds).sum(axis=1))
+
     def learn(self, around: np.ndarray, wanted: np.ndarray, rate: float) -> None:
         """One step down the gradient of the log loss, summed per class over the batch."""
         hidden, error = self.forward(around)
@@ -117,14 +132,31 @@ def neighbours(classes: np.ndarray) -> np.ndarray:
     return np.stack([classes[2 + side : len(classes) - 2 + side] for side in SIDES])
 
 
-def framed(words: list[bytes], vocabulary: Vocabulary) -> np.ndarray:
-    classes = np.full(len(words) + 4, EDGE, np.int64)
-    known = vocabulary.classes
-    classes[2:-2] = [known.get(word, CLASSES - 1) for word in words]
+def framed(ranks: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """The classes of a text's words between two edges at either end."""
+    classes = np.full(len(ranks) + 4, EDGE, np.int64)
+    classes[2:-2] = vocabulary.classes[ranks]
     return classes
 
 
-def training_round(texts: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, rate: float) -> np.ndarray:
+def ranked_texts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Every text as the ranks of its words (``ranks``, four bytes each), and how often it has each of its ``others``."""
+
+    def make() -> Callable:
+        ranks, unknown = vocabulary.ranks, len(vocabulary.ranks)
+
+        def rank(text: str | None) -> list[tuple]:
+            words = split_words(text)
+            found = np.fromiter((ranks.get(word, unknown) for word in words), np.int32, len(words))
+            others = Counter(words[k] for k in np.flatnonzero(found == unknown).tolist())
+            return [(found.tobytes(), [{"word": word, "n": n} for word, n in others.items()])]
+
+        return rank
+
+    return map_texts(texts, make, "ranks binary, others array<struct<word: binary, n: long>>")
+
+
+def training_round(ranked: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, rate: float) -> np.ndarray:
     """The weights after every task has learned from its texts, averaged by the words each has read.
 
     The average is taken in the cluster, block by block; the driver receives one set of weights.
@@ -143,11 +175,11 @@ def training_round(texts: DataFrame, vocabulary: Vocabulary, weights: np.ndarray
 
         for batch in batches:
             for text in batch.column(0):
-                words = split_words(text.as_py())
-                if words:
-                    held.append(framed(words, vocabulary))
-                    size += len(words)
-                    read += len(words)
+                ranks = np.frombuffer(text.as_py(), np.int32)
+                if len(ranks):
+                    held.append(framed(ranks, vocabulary))
+                    size += len(ranks)
+                    read += len(ranks)
                 if size >= 16 * BATCH:
                     step()
                     held, size = [], 0
@@ -160,18 +192,18 @@ def training_round(texts: DataFrame, vocabulary: Vocabulary, weights: np.ndarray
                 ["block", "n_words", "sums"],
             )
 
-    parts = texts.select("text").mapInArrow(learn, "block int, n_words long, sums array<double>")
+    parts = ranked.select("ranks").mapInArrow(learn, "block int, n_words long, sums array<double>")
     each = parts.select("block", "n_words", F.posexplode("sums"))
     means = each.groupBy("block", "pos").agg((F.sum("col") / F.sum("n_words")).alias("mean")).orderBy("block", "pos")
     found = means.select("mean").toArrow().column(0).to_numpy()
     return found if len(found) else weights
 
 
-def train_network(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
+def train_network(ranked: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     """Weights after ROUNDS rounds; each round reads another share of the documents, all of them once in the end."""
     weights = WindowNetwork().weights
     for turn in range(ROUNDS):
-        share = texts.filter(F.pmod(F.xxhash64("id", F.length("text")), F.lit(ROUNDS)) == turn)
+        share = ranked.filter(F.pmod(F.xxhash64("id", F.octet_length("ranks")), F.lit(ROUNDS)) == turn)
         weights = training_round(share, vocabulary, weights, rate=2.0 / (1 + turn))
     return weights
 
@@ -186,34 +218,32 @@ def pseudo_log_likelihood(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = texts_by_id(docs, id_col, text_col)
     counts = stage(word_counts(texts), "word_counts")
     vocabulary = build_vocabulary(counts)
-    weights = train_network(texts, vocabulary)
-
-    def make():
-        network = WindowNetwork(weights)
-        ranks = vocabulary.ranks
-
-        def score(text: str | None) -> list[tuple]:
-            words = split_words(text)
-            if not words:
-                return [(0, 0.0, [])]
-            classes = framed(words, vocabulary)
-            around, wanted = neighbours(classes), classes[2:-2]
-            total = float(vocabulary.log_shares[[ranks[word] for word in words if word in ranks]].sum())
-            others = Counter(word for word in words if word not in ranks)
-            for start in range(0, len(words), BATCH):
-                _, chances = network.forward(around[:, start : start + BATCH])
-                part = wanted[start : start + BATCH]
-                total += float(np.log(chances[np.arange(len(part)), part] + 1e-12).sum())
-            return [(len(words), total, [{"word": word, "n": n} for word, n in others.items()])]
-
-        return score
-
     # Ids may be missing or repeated, so the rows are told apart by a number of their own.
     numbered = texts.select(F.struct("id", F.monotonically_increasing_id().alias("row")).alias("id"), "text")
-    scored = map_texts(numbered, make, "n_words long, log_likelihood double, others array<struct<word: binary, n: long>>")
-    scored = stage(scored.select("id.id", "id.row", "n_words", "log_likelihood", "others"), "scores_of_known_words")
+    ranked = stage(ranked_texts(numbered, vocabulary), "ranked_texts")
+    weights = train_network(ranked, vocabulary)
+    id_type = ranked.schema["id"].dataType.simpleString()
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network = WindowNetwork(weights)
+        for batch in batches:
+            sizes, totals = [], []
+            for text in batch.column(1):
+                ranks = np.frombuffer(text.as_py(), np.int32)
+                classes = framed(ranks, vocabulary)
+                around, wanted = neighbours(classes), classes[2:-2]
+                total = float(vocabulary.log_shares[ranks].sum())
+                for start in range(0, len(ranks), BATCH):
+                    total += float(network.log_chances(around[:, start : start + BATCH], wanted[start : start + BATCH]).sum(dtype=np.float64))
+                sizes.append(len(ranks))
+                totals.append(total)
+            columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(totals, pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "n_words", "log_likelihood"])
+
+    scored = ranked.select("id", "ranks").mapInArrow(score, f"id {id_type}, n_words long, log_likelihood double")
+    scored = scored.select("id.id", "id.row", "n_words", "log_likelihood")
     # No word is hot here: each is rarer than all the known ones.
-    others = scored.select("row", F.inline("others")).join(counts.withColumnRenamed("n", "in_all"), "word")
+    others = ranked.select("id.row", F.inline("others")).join(counts.withColumnRenamed("n", "in_all"), "word")
     log_share = F.log(F.col("in_all") / F.lit(max(1, vocabulary.others)))
     others = others.groupBy("row").agg(F.sum(F.col("n") * log_share).alias("of_others"))
     total = F.col("log_likelihood") + F.coalesce("of_others", F.lit(0.0))

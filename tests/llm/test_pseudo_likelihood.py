@@ -18,8 +18,8 @@ def test_shares_within_classes_sum_to_one(spark):
     assert {bytes(r.word).decode(): r.n for r in counts.collect()} == Counter(w for k in range(20) for w in prose(k, 400).split())
     vocabulary = build_vocabulary(counts)
     shares = np.zeros(CLASSES)
-    for word, rank in vocabulary.ranks.items():
-        shares[vocabulary.classes[word]] += np.exp(vocabulary.log_shares[rank])
+    for rank in vocabulary.ranks.values():
+        shares[vocabulary.classes[rank]] += np.exp(vocabulary.log_shares[rank])
     assert np.allclose(shares[shares > 0], 1)
 
 
@@ -36,6 +36,29 @@ def test_the_network_learns_from_both_sides():
     assert (network.forward(around)[1].argmax(axis=1) == wanted).mean() > 0.9
 
 
+def test_scores_equal_a_plain_calculation(spark, monkeypatch):
+    weights = WindowNetwork(seed=5).weights * 7
+    monkeypatch.setattr(pseudo_likelihood, "train_network", lambda *_: weights)
+    texts = [prose(k, 20 + k) for k in range(6)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counts = Counter(word for text in texts for word in text.lower().split())
+    vocabulary, network = build_vocabulary(word_counts(docs)), WindowNetwork(weights)
+    class_of = {word: int(vocabulary.classes[vocabulary.ranks[word.encode()]]) for word in counts}
+    in_class = Counter()
+    for word, n in counts.items():
+        in_class[class_of[word]] += n
+    for row in pseudo_log_likelihood(docs).collect():
+        words = texts[row.doc_id].lower().split()
+        framed = [CLASSES, CLASSES, *[class_of[word] for word in words], CLASSES, CLASSES]
+        total = 0.0
+        for k, word in enumerate(words):
+            around = [framed[k], framed[k + 1], framed[k + 3], framed[k + 4]]
+            hidden = np.tanh(sum(network.embeddings[side][c].astype(float) for side, c in enumerate(around)))
+            odds = np.exp(hidden @ network.output + network.bias)
+            total += np.log(odds[class_of[word]] / odds.sum()) + np.log(counts[word] / in_class[class_of[word]])
+        assert np.isclose(row.log_likelihood, total, rtol=1e-4)
+
+
 def test_ordered_text_scores_above_the_same_words_shuffled(spark):
     rng = random.Random(4)
     cycle = [f"w{k}" for k in range(12)]
