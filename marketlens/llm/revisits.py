@@ -22,6 +22,8 @@ from marketlens.llm.rows import stage
 # Headers that a "not modified" answer may update; all others describe the stored body.
 PERMITTED_HEADERS = ("cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
 
+LOOSE_SLICES = 4096  # groups that captures without address or time are dealt to
+
 
 def canonical_url(url: Column) -> Column:
     """One spelling per address: no scheme, no leading www, no fragment, default port, tracking parameters or final slash."""
@@ -37,12 +39,16 @@ def canonical_url(url: Column) -> Column:
 
 
 def merged_headers(full: Column, update: Column) -> Column:
-    """The full response's headers, with those that the later answer may change taken from it; names in lower case."""
+    """The full response's headers, with those that the later answer may change taken from it; names in lower case.
+
+    Of a header that is there in several spellings the first by character code counts.
+    """
 
     def lower(headers: Column) -> Column:
-        return F.map_from_entries(
-            F.transform(F.map_entries(F.coalesce(headers, F.create_map().cast("map<string,string>"))), lambda e: F.struct(F.lower(e["key"]), e["value"]))
-        )
+        entries = F.sort_array(F.map_entries(F.coalesce(headers, F.create_map().cast("map<string,string>"))))
+        entries = F.transform(entries, lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"]))
+        first = F.filter(entries, lambda e, k: F.array_position(F.transform(entries, lambda other: other["key"]), e["key"]) == k + 1)
+        return F.map_from_entries(first)
 
     changes = F.map_filter(lower(update), lambda name, _: name.isin(*PERMITTED_HEADERS))
     kept = F.map_filter(lower(full), lambda name, _: ~F.array_contains(F.map_keys(changes), name))
@@ -54,7 +60,7 @@ def resolve_revisits(captures: DataFrame, slice_seconds: int = 86_400) -> DataFr
 
     ``captures`` has ``record_id``, ``url``, ``captured_at`` (timestamp),
     ``status`` (304 marks a revisit, 200 a full response) and ``headers``
-    (map; names in any case, each once).  Returns one row per revisit:
+    (map; names in any case, of several the first by character code counts).  Returns one row per revisit:
     ``record_id``, ``url_key``, ``captured_at``, ``response_id``,
     ``response_at``, ``outcome`` and ``headers``.
 
@@ -67,7 +73,7 @@ def resolve_revisits(captures: DataFrame, slice_seconds: int = 86_400) -> DataFr
     """
 
     def header(name: str) -> Column:
-        found = F.filter(F.map_entries("headers"), lambda e: F.lower(e["key"]) == name)
+        found = F.filter(F.sort_array(F.map_entries("headers")), lambda e: F.lower(e["key"]) == name)
         return F.regexp_replace(F.get(found, 0)["value"], r"^W/", "")
 
     seen = captures.select(
@@ -79,8 +85,11 @@ def resolve_revisits(captures: DataFrame, slice_seconds: int = 86_400) -> DataFr
         header("etag").alias("etag"),
         header("last-modified").alias("modified"),
     ).filter(F.col("status").isin(200, 304))
-    moment = F.unix_micros("captured_at")
-    seen = seen.withColumn("moment", moment).withColumn("slice", F.floor(moment / (slice_seconds * 1_000_000)))
+    # Captures without address or time have no moment.  They match nothing, so any slice will do.
+    moment = F.col("moment")
+    seen = seen.withColumn("moment", F.when(F.col("url_key").isNotNull(), F.unix_micros("captured_at")))
+    anywhere = -1 - F.pmod(F.xxhash64("record_id"), F.lit(LOOSE_SLICES))
+    seen = seen.withColumn("slice", F.coalesce(F.floor(moment / (slice_seconds * 1_000_000)), anywhere))
     response = F.struct("moment", "record_id", "captured_at", "etag", "modified", F.map_entries("headers").alias("entries"))
     seen = stage(seen.withColumn("full", F.when((F.col("status") == 200) & moment.isNotNull(), response)), "captures")
 

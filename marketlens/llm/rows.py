@@ -26,6 +26,14 @@ def stage(df: DataFrame, job: str) -> DataFrame:
     return write_table(df, new_run_dir(df.sparkSession, job))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores after it where ``df`` has such a column already."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def texts_by_id(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Only the two columns an operator reads, under fixed names that no other column can clash with."""
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))

@@ -46,6 +46,16 @@ def test_latest_earlier_response_is_checked(spark):
             assert got[k].response_id is None
 
 
+def test_captures_without_address_and_headers_in_two_spellings(spark):
+    rows = [
+        (1, None, START, 200, {"ETag": '"a"'}), (2, None, START + timedelta(1), 304, {"ETag": '"a"'}),
+        (3, "a.example", START, 200, {"ETag": '"a"', "etag": '"b"', "Via": "x", "via": "y"}),
+        (4, "a.example", START + timedelta(1), 304, {"etag": '"c"', "ETAG": '"a"'}),
+    ]
+    got = {r.record_id: (r.outcome, r.headers) for r in resolve_revisits(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {2: ("missing", None), 4: ("resolved", {"etag": '"a"', "via": "x"})}
+
+
 def test_no_captures_and_no_headers(spark):
     rows = [(1, "a.example", START, 200, None), (2, "a.example", START + timedelta(1), 304, None), (3, None, START, 304, {})]
     got = {r.record_id: r.outcome for r in resolve_revisits(spark.createDataFrame(rows, SCHEMA)).collect()}
