@@ -20,11 +20,12 @@ stand between the two reads of the documents' sizes.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.llm.quality_rules import let
 from marketlens.llm.rows import read_table, stage
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -36,11 +37,6 @@ BLOCK_WORDS = 20_000
 MAX_BLOCKS = 1_000_000  # larger inputs get larger blocks
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` applied to ``value``, which is computed once however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def source_targets(
     sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, most: float = MOST
 ) -> DataFrame:
