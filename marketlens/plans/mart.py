@@ -134,32 +134,90 @@ def changed_order_ids(
     return named[0].unionByName(named[1]).unionByName(named[2]).unionByName(named[3]).distinct()
 
 
+# The summary stored by purchase month.
+#
+# A folder holds one sub-folder per month and refresh.  The latest refresh of a
+# month has all of its rows, so a refresh writes the months it touches and
+# leaves every other file alone.  One that stopped half way is put right by
+# running it again.
+
+def _with_month(summary: DataFrame) -> DataFrame:
+    """Add the purchase month as a number such as 203101, 0 without a purchase time."""
+    bought = F.col("order_purchase_timestamp")
+    return summary.withColumn("purchase_month", F.coalesce(F.year(bought) * 100 + F.month(bought), F.lit(0)))
+
+
+def _write_months(rows: DataFrame, path: str, refresh: int) -> None:
+    # Rebalancing gathers the rows of a month in few files and splits a month too large for one task.
+    numbered = rows.withColumn("refresh", F.lit(refresh)).hint("rebalance", "purchase_month")
+    numbered.write.mode("append").partitionBy("purchase_month", "refresh").parquet(path)
+
+
+def _latest_refreshes(spark: SparkSession, path: str) -> dict[int, int]:
+    """The latest refresh of every stored month; reads folder names only, one entry per calendar month."""
+    months = spark.read.parquet(path).groupBy("purchase_month").agg(F.max("refresh").alias("refresh"))
+    return {r.purchase_month: r.refresh for r in months.collect()}
+
+
+def _read_months(spark: SparkSession, path: str, refreshes: dict[int, int]) -> DataFrame:
+    folders = [f"{path}/purchase_month={month}/refresh={refresh}" for month, refresh in sorted(refreshes.items())]
+    rows = spark.read.option("basePath", path).parquet(*folders)
+    return rows.where("order_id is not null").select(*ORDER_SUMMARY_COLUMNS, "purchase_month")
+
+
+def store_summary_by_month(summary: DataFrame, path: str) -> DataFrame:
+    """Store an order summary at a new ``path`` so that :func:`refresh_order_summary` can follow."""
+    rows = _with_month(summary.select(*ORDER_SUMMARY_COLUMNS))
+    # Month 0 is always there, so an empty summary can be read back.
+    _write_months(rows.unionByName(_month_marks(rows, [0])), path, 0)
+    return read_summary_by_month(summary.sparkSession, path)
+
+
+def read_summary_by_month(spark: SparkSession, path: str) -> DataFrame:
+    """The stored summary as of its latest refresh."""
+    return _read_months(spark, path, _latest_refreshes(spark, path)).drop("purchase_month")
+
+
+def _month_marks(like: DataFrame, months: list[int]) -> DataFrame:
+    """A row without an order for each month, so that a month that lost its last order is written too."""
+    marks = like.sparkSession.createDataFrame([(month,) for month in months], "purchase_month int")
+    nothing = {f.name: F.lit(None).cast(f.dataType) for f in like.schema.fields if f.name != "purchase_month"}
+    return marks.withColumns(nothing)
+
+
 def refresh_order_summary(
-    stored: DataFrame,
+    path: str,
     orders: DataFrame,
     customers: DataFrame,
     items: DataFrame,
     payments: DataFrame,
     reviews: DataFrame,
     changed_orders: DataFrame,
-    path: str,
 ) -> DataFrame:
-    """Merge the orders touched by new child rows into a stored order summary.
+    """Bring the summary stored by month at ``path`` up to date with new rows.
 
     ``orders`` … ``reviews`` are the full current tables and ``changed_orders``
-    holds the ``order_id`` of every order they can change (:func:`changed_order_ids`).  Only those
-    orders are rebuilt: each table is first semi-joined to the changed ids, so
-    the rollups and joins run over the changed orders alone.  Rows of all other
-    orders are carried over unchanged.  The merged table is written to
-    ``path`` as a new version (Parquet files are immutable), and the result is
-    exactly what a full rebuild would give.
+    holds the ``order_id`` of every order they can change (:func:`changed_order_ids`).
+    Only those orders are rebuilt, each table being semi-joined to the changed
+    ids first, and only the months they are or were in are written.  The result
+    is exactly what a full rebuild would give.
     """
+    spark = orders.sparkSession
     ids = changed_orders.select("order_id").distinct()
 
     def only(df: DataFrame) -> DataFrame:
         return df.join(ids, "order_id", "left_semi")
 
-    rebuilt = build_order_summary(only(orders), customers, only(items), only(payments), only(reviews))
-    kept = stored.join(ids, "order_id", "left_anti")
-    merged = kept.select(*ORDER_SUMMARY_COLUMNS).unionByName(rebuilt.select(*ORDER_SUMMARY_COLUMNS))
-    return write_table(merged, path)
+    refreshes = _latest_refreshes(spark, path)
+    before = _read_months(spark, path, refreshes)
+    now = _with_month(only(orders).select("order_id", "order_purchase_timestamp"))
+    moved = only(before).select("purchase_month").unionByName(now.select("purchase_month")).distinct()
+    touched = sorted(r.purchase_month for r in moved.collect())  # calendar months
+    if touched:
+        rebuilt = build_order_summary(only(orders), customers, only(items), only(payments), only(reviews))
+        rows = _with_month(rebuilt.select(*ORDER_SUMMARY_COLUMNS))
+        stored = {month: refreshes[month] for month in touched if month in refreshes}
+        if stored:
+            rows = rows.unionByName(_read_months(spark, path, stored).join(ids, "order_id", "left_anti"))
+        _write_months(rows.unionByName(_month_marks(rows, touched)), path, max(refreshes.values()) + 1)
+    return read_summary_by_month(spark, path)
