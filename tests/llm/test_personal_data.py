@@ -8,6 +8,7 @@ import re
 
 from marketlens.llm.personal_data import (
     BASE_KINDS,
+    document_personal_data,
     find_personal_data,
     mask_personal_data,
     passes_luhn,
@@ -94,3 +95,20 @@ def test_masking_replaces_items_and_keeps_rows(spark):
 
 def test_digest_of_no_items(spark):
     assert hashlib.sha256(b"").hexdigest().startswith("e3b0c442")
+
+
+def test_counts_digest_and_spans_of_a_folder(spark, scratch):
+    texts = [*ODD_TEXTS, "mail a@b.org or 10.0.0.1, +49 (30) 1234-5678; 4111 1111 1111 1111, é x@y.z.", "300.1.1.1 token = abcdefgh12345678"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    rows = document_personal_data(spark, scratch).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        want = expected_spans(texts[row.doc_id] or "")
+        joined = ",".join(f"{kind}:{start}:{end}" for kind, start, end in want)
+        assert row.base_sha256 == hashlib.sha256(joined.encode()).hexdigest()
+        assert [row[f"n_{kind}"] for kind in BASE_KINDS] == [sum(k == kind for k, _, _ in want) for kind in BASE_KINDS]
+        spans = [span for span in row.spans.split(",") if span]
+        assert set(joined.split(",")) - {""} <= set(spans)
+        starts = [int(span.split(":")[1]) for span in spans]
+        assert starts == sorted(starts)
