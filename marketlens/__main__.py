@@ -14,15 +14,23 @@ import sys
 
 from marketlens.plans import (
     approx,
+    backlog,
+    cities,
+    complaints,
     customers,
     delivery,
     geography,
+    history,
     ingest,
     load,
+    logistics,
     mart,
     models,
     products,
+    profile,
     quality,
+    quarantine,
+    recommendations,
     reports,
     revenue,
     sellers,
@@ -105,6 +113,19 @@ JOBS = {
     "review_response_time": delivery.review_response_time,
     "payment_installment_profile": revenue.payment_installment_profile,
     "seller_monthly_growth": sellers.seller_monthly_growth,
+    "shipping_distance_profile": logistics.shipping_distance_profile,
+    "delivery_promise_by_route": logistics.delivery_promise_by_route,
+    "delivery_stage_times": logistics.delivery_stage_times,
+    "freight_share_by_state": logistics.freight_share_by_state,
+    "state_category_late_share": logistics.state_category_late_share,
+    "payment_reconciliation": complaints.payment_reconciliation,
+    "low_score_words": complaints.low_score_words,
+    "quarantine_load": quarantine.quarantine_load,
+    "product_recommendations": recommendations.product_recommendations,
+    "order_history_features": history.order_history_features,
+    "daily_order_backlog": backlog.daily_order_backlog,
+    "column_profile": profile.column_profile,
+    "unify_city_names": cities.unify_city_names,
 }
 
 
