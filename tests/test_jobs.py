@@ -245,13 +245,20 @@ def test_streamed_monthly_revenue_updates_old_months_from_late_rows(spark, scrat
 
     jan, feb = "2032-01-10 00:00:00", "2032-02-10 00:00:00"
     job = MonthlyRevenueStream(spark, f"{scratch}/store")
+
+    def take_in():
+        job.process(f"{scratch}/orders*", f"{scratch}/items*", o_schema, i_schema, 1)
+
     # Lines arrive before their order; a repeat and a late line for January come last.
     _arrive(spark, [[i("a", 1, price=10, freight=1)]], i_schema, f"{scratch}/items")
-    job.process_items(f"{scratch}/items", i_schema, o_schema, 1)
+    take_in()
+    assert job.current().collect() == []
     _arrive(spark, [[o("a", purchased=jan), o("b", purchased=feb)], [o("c", status="canceled", purchased=feb)]], o_schema, f"{scratch}/orders")
-    job.process_orders(f"{scratch}/orders", o_schema, i_schema, 1)
+    take_in()
+    assert {r.order_month.month: r.revenue for r in job.current().collect()} == {1: 11, 2: None}
     _arrive(spark, [[i("b", 1, price=5, freight=0), i("a", 1, price=10, freight=1)], [i("a", 2, price=100, freight=0)]], i_schema, f"{scratch}/items")
-    job.process_items(f"{scratch}/items", i_schema, o_schema, 1)
+    take_in()
+    take_in()  # nothing new has arrived
     got = {r.order_month.month: r.revenue for r in job.current().collect()}
 
     folder = write_tables(
@@ -263,6 +270,30 @@ def test_streamed_monthly_revenue_updates_old_months_from_late_rows(spark, scrat
     assert got == want == {1: 111, 2: 5}
 
 
+
+def test_streamed_revenue_batches_hold_only_touched_orders(spark, scratch):
+    from marketlens.streaming.ingest import MonthlyRevenueStream
+
+    o_schema, i_schema = SPECS["shop_orders"].struct(), SPECS["order_items"].struct()
+
+    def rows(schema, *dicts):
+        return [tuple(d.get(f.name) for f in schema.fields) for d in dicts]
+
+    job = MonthlyRevenueStream(spark, f"{scratch}/store", ("order_id",), ("order_id", "order_item_id"))
+    first = [order(f"o{k}", purchased="2032-03-01 00:00:00") for k in range(50)]
+    undated = order("undated", purchased=None)
+    _arrive(spark, [rows(o_schema, *first, undated, order("no-price"))], o_schema, f"{scratch}/orders")
+    lines = [item(f"o{k}", price=1, freight=1) for k in range(50)]
+    _arrive(spark, [rows(i_schema, *lines, item("undated", price=7, freight=0), item("no-price", price=None, freight=3))], i_schema, f"{scratch}/items")
+    job.process(f"{scratch}/orders*", f"{scratch}/items*", o_schema, i_schema)
+    _arrive(spark, [rows(i_schema, item("o7", 2, price=5, freight=0), item(None, price=9))], i_schema, f"{scratch}/items")
+    job.process(f"{scratch}/orders*", f"{scratch}/items*", o_schema, i_schema)
+    stored = spark.read.parquet(job.sales_path)
+    last = stored.agg(F.max("batch_id")).first()[0]
+    assert [r.order_id for r in stored.where(F.col("batch_id") == last).collect()] == ["o7"]
+    got = {r.order_month and r.order_month.month: r.revenue for r in job.current().collect()}
+    assert got == {3: 105, None: 7, 1: None}
+
 def test_csv_null_tokens_are_opt_in(spark, scratch):
     from marketlens.sources.csv import PANDAS_NULL_TOKENS
 
