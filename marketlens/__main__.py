@@ -19,6 +19,7 @@ from marketlens.plans import (
     complaints,
     customers,
     delivery,
+    demand,
     geography,
     history,
     ingest,
@@ -126,6 +127,7 @@ JOBS = {
     "daily_order_backlog": backlog.daily_order_backlog,
     "column_profile": profile.column_profile,
     "unify_city_names": cities.unify_city_names,
+    "category_demand_forecast": demand.category_demand_forecast,
 }
 
 
