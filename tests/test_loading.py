@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from marketlens.operators.constraints import conform
+from marketlens.plans import load
 from marketlens.plans.exports import load_exports
 from marketlens.plans.ingest import patch_categories
 from marketlens.plans.load import load_tables, stored_tables
@@ -56,6 +57,32 @@ def test_files_of_one_folder_are_read_by_their_own_headers(spark, scratch):
     assert sorted(map(tuple, both.collect())) == [("s1", "01000", "x", "SP"), ("s2", "02000", "y", "RJ")]
 
 
+def test_a_load_shuffles_only_rows_with_repeated_keys(spark, scratch, monkeypatch):
+    """The whole-row comparison gets the rows of repeated keys, and the outcome is that of comparing all rows."""
+    folder = write_tables(
+        spark,
+        customers=[customer("c1", "u1"), customer("c1", "u1"), customer("c2", "u2"), customer("c2", "u3"), customer(None, "u4"), customer(None, "u4")]
+        + [customer(f"d{n}", "u5") for n in range(20)],
+    )
+    compared = []
+
+    def counted(spec, rows, whole=load.deduplicated):
+        compared.append(rows.count())
+        return whole(spec, rows)
+
+    monkeypatch.setattr(load, "deduplicated", counted)
+    outcomes = []
+    for most in (load.MAX_SENT_KEYS, 0):
+        monkeypatch.setattr(load, "MAX_SENT_KEYS", most)
+        result = load_tables(spark, folder, f"{scratch}/store-{most}", tables=("customers",))
+        outcomes.append((result.report.collect(), sorted(map(str, result.violations.collect()))))
+    assert compared == [6, 26]
+    assert outcomes[0] == outcomes[1]
+    report, violations = outcomes[0]
+    assert (report[0].rows_read, report[0].rows_dropped, report[0].written) == (26, 2, False)
+    assert len(violations) == 2
+
+
 def test_equal_numbers_in_other_spelling_are_repeats(spark, scratch):
     header = ",".join(SPECS["geolocation"].column_names)
     with open(f"{scratch}/geolocation.csv", "w") as out:
